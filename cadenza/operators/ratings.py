@@ -184,3 +184,20 @@ def encode_ids(events: DataFrame) -> DataFrame:
     tracks = dense_ids(events, "track_id").select(F.lit("track").alias("kind"),
                                                   F.col("track_id").cast("string").alias("key"), "id")
     return users.unionByName(tracks)
+
+
+def merge_current(current: DataFrame | None, events: DataFrame) -> DataFrame:
+    """Upsert new events into a current-ratings table.
+
+    The result holds, per (user, track), the row with the latest ``rated_at``
+    (ties to the larger ``rating_id``) among the stored row and the new
+    usable events, so a late, older event never replaces a newer one and
+    merging the same events again changes nothing.
+    """
+    incoming = latest_ratings(events)
+    cols = ["user_oid", "track_id", "rating", "rated_at", "rating_id"]
+    both = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
+    last = F.max(F.struct("rated_at", "rating_id", "rating"))
+    return (both.groupBy("user_oid", "track_id").agg(last.alias("m"))
+            .select("user_oid", "track_id", F.col("m.rating").alias("rating"),
+                    F.col("m.rated_at").alias("rated_at"), F.col("m.rating_id").alias("rating_id")))

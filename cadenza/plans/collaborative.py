@@ -191,3 +191,20 @@ def collaborative_filtering_job(spark: SparkSession, data_dir: str, n: int = 10)
     write_table(CF.recommend_for_items(model, mapping, n), f"{m.folder}/item_recommendations")
     user_recs = write_table(CF.recommend_for_users(model, mapping, n), f"{m.folder}/user_recommendations")
     return user_recs.select("user_oid", "rank", "track_id", F.col("score").cast("double").alias("score"))
+
+
+def ingest_ratings_feedback(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Quarantine bad events and upsert the rest into the current-ratings table.
+
+    Each run writes a new version folder of the table (``v1``, ``v2``, ...)
+    and never rewrites the version it reads. Here the events are ingested
+    into an empty table and then ingested again, which must leave the table
+    unchanged; the returned rows are the final version.
+    """
+    events = _events(spark, data_dir)
+    folder = table_dir or run_folder(spark, "current-ratings")
+    checked = RT.validate_ratings(events)
+    write_table(checked.filter(~F.col("valid")), f"{folder}/quarantine")
+    v1 = write_table(RT.merge_current(None, events), f"{folder}/v1")
+    v2 = write_table(RT.merge_current(v1, events), f"{folder}/v2")
+    return v2
