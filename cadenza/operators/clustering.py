@@ -52,8 +52,12 @@ class Bounds:
         return int(self.mins.shape[0])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(self.mins, self.maxs))]
-        return spark.createDataFrame(rows, "pos int, min_value double, max_value double")
+        """One row per position; built from a single row of two arrays."""
+        one = spark.createDataFrame([(self.mins.tolist(), self.maxs.tolist())],
+                                    "mins array<double>, maxs array<double>")
+        return (one.select(F.posexplode(F.arrays_zip("mins", "maxs")).alias("pos", "b"))
+                .select(F.col("pos").cast("int").alias("pos"), F.col("b.mins").alias("min_value"),
+                        F.col("b.maxs").alias("max_value")))
 
     @staticmethod
     def from_frame(stats: DataFrame) -> "Bounds":
@@ -227,6 +231,11 @@ class LloydResult:
     centers: np.ndarray
     rounds: int
     converged: bool
+    stats: "ClusterStats"  # per-cluster sums of the assignment under ``centers``
+
+    @property
+    def sizes(self) -> dict[int, int]:
+        return {int(c): int(n) for c, n in zip(self.stats.clusters, self.stats.n)}
 
 
 def lloyd(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
@@ -244,12 +253,24 @@ def lloyd(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
     for r in range(1, max_rounds + 1):
         st = _collect_stats(_cluster_sums(points, centers, vec_col, key_col=key_col))
         if prev_sig is not None and st.sig == prev_sig:
-            return LloydResult(centers, r - 1, True)
+            return LloydResult(centers, r - 1, True, st)
         prev_sig = st.sig
         for c, n, tot in zip(st.clusters, st.n, st.total):
             centers[c] = tot / n
     st = _collect_stats(_cluster_sums(points, centers, vec_col, key_col=key_col))
-    return LloydResult(centers, max_rounds, st.sig == prev_sig)
+    return LloydResult(centers, max_rounds, st.sig == prev_sig, st)
+
+
+def drop_empty(res: LloydResult) -> tuple[np.ndarray, ClusterStats]:
+    """Centres and stats of the non-empty clusters, renumbered 0..m-1 in order.
+
+    An empty cluster's centre is nearer to no point than its assigned centre
+    (else that point would have joined it), so dropping it keeps every
+    assignment.
+    """
+    keep = [int(c) for c in res.stats.clusters]
+    st = res.stats
+    return res.centers[keep], ClusterStats(np.arange(len(keep), dtype=np.int32), st.n, st.total, st.sq, st.sig)
 
 
 def centers_frame(spark: SparkSession, centers: np.ndarray, sizes: dict[int, int] | None = None) -> DataFrame:
@@ -285,46 +306,94 @@ def silhouette_points(assigned: DataFrame, vec_col: str = "scaled", cluster_col:
     in its cluster scores 0. With fewer than two clusters the score is null.
     """
     st = _collect_stats(_cluster_sums(assigned, None, vec_col, cluster_col=cluster_col))
+    return _silhouette_from_stats(assigned, st, vec_col, cluster_col, keep)
+
+
+def _silhouette_kernel(st: ClusterStats):
+    """A function scoring the silhouette of a batch of points from cluster sums."""
     k = len(st.clusters)
+    pos = {int(c): i for i, c in enumerate(st.clusters)}
+    n, tot, sq = st.n, st.total, st.sq
+
+    def score(x: np.ndarray, cl: np.ndarray) -> np.ndarray | None:
+        rows = len(cl)
+        if k < 2:
+            return None
+        xx = np.einsum("ij,ij->i", x, x)
+        mean_d = xx[:, None] + (sq / n)[None, :] - 2.0 * (x @ tot.T) / n[None, :]
+        own = np.array([pos[int(c)] for c in cl], dtype=np.int64)
+        own_n = n[own]
+        a = np.where(own_n > 1, mean_d[np.arange(rows), own] * own_n / np.maximum(own_n - 1, 1), 0.0)
+        other = mean_d.copy()
+        other[np.arange(rows), own] = np.inf
+        bmin = other.min(axis=1)
+        den = np.maximum(a, bmin)
+        sv = np.where(den > 0, (bmin - a) / np.where(den > 0, den, 1.0), 0.0)
+        return np.where(own_n > 1, sv, 0.0)
+    return score
+
+
+def assign_with_silhouette(points: DataFrame, centers: np.ndarray, stats: ClusterStats,
+                           vec_col: str = "scaled", keep: list[str] | None = None) -> DataFrame:
+    """Nearest centre, squared distance and silhouette of each point in one pass.
+
+    ``stats`` must be the cluster sums of the assignment these centres give
+    (as returned by ``lloyd``), so no separate statistics pass is needed.
+    """
+    _check_model_size(centers.size + stats.total.size)
+    keep = list(keep if keep is not None else [c for c in points.columns if c != vec_col])
+    dim = centers.shape[1]
+    score = _silhouette_kernel(stats)
+
+    def run(batches):
+        for b in batches:
+            x = list_column_to_matrix(b.column(vec_col), dim)
+            idx, dist = _nearest(x, centers)
+            sv = score(x, idx)
+            sil = pa.nulls(len(idx), pa.float64()) if sv is None else pa.array(sv, pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [b.column(c) for c in keep] + [pa.array(idx, pa.int32()), pa.array(dist, pa.float64()), sil],
+                names=keep + ["cluster", "distance", "silhouette"])
+
+    schema = T.StructType([points.schema[c] for c in keep]
+                          + [T.StructField("cluster", T.IntegerType()),
+                             T.StructField("distance", T.DoubleType()),
+                             T.StructField("silhouette", T.DoubleType())])
+    ship_package(points.sparkSession)
+    return points.select(*dict.fromkeys(keep + [vec_col])).mapInArrow(run, schema)
+
+
+def silhouette_summary(scored: DataFrame, cluster_col: str = "cluster") -> DataFrame:
+    """Mean silhouette per cluster and over all points (the row with null cluster)."""
+    return (scored.rollup(cluster_col)
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette"))
+            .select(F.col(cluster_col).alias("cluster"), "n", "silhouette"))
+
+
+def _silhouette_from_stats(assigned: DataFrame, st: ClusterStats, vec_col: str, cluster_col: str,
+                           keep: list[str]) -> tuple[DataFrame, int]:
     keep = [c for c in (keep if keep is not None else []) if c not in (vec_col, cluster_col)]
     if st.total.size:
         _check_model_size(st.total.size)
-    pos = {int(c): i for i, c in enumerate(st.clusters)}
-    n, tot, sq = st.n, st.total, st.sq
+    score = _silhouette_kernel(st)
+    dim = st.total.shape[1] if st.total.size else None
 
     def run(batches):
         for b in batches:
             cl = b.column(cluster_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            rows = len(cl)
-            if k < 2:
-                s = pa.nulls(rows, pa.float64())
-            else:
-                x = list_column_to_matrix(b.column(vec_col), tot.shape[1])
-                xx = np.einsum("ij,ij->i", x, x)
-                mean_d = xx[:, None] + (sq / n)[None, :] - 2.0 * (x @ tot.T) / n[None, :]
-                own = np.array([pos[int(c)] for c in cl])
-                own_n = n[own]
-                a = np.where(own_n > 1, mean_d[np.arange(rows), own] * own_n / np.maximum(own_n - 1, 1), 0.0)
-                other = mean_d.copy()
-                other[np.arange(rows), own] = np.inf
-                bmin = other.min(axis=1)
-                den = np.maximum(a, bmin)
-                sv = np.where(den > 0, (bmin - a) / np.where(den > 0, den, 1.0), 0.0)
-                sv = np.where(own_n > 1, sv, 0.0)
-                s = pa.array(sv, pa.float64())
+            sv = None if len(st.clusters) < 2 else score(list_column_to_matrix(b.column(vec_col), dim), cl)
+            s = pa.nulls(len(cl), pa.float64()) if sv is None else pa.array(sv, pa.float64())
             yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [b.column(cluster_col), s],
                                              names=keep + [cluster_col, "silhouette"])
 
     schema = T.StructType([assigned.schema[c] for c in keep]
                           + [assigned.schema[cluster_col], T.StructField("silhouette", T.DoubleType())])
     ship_package(assigned.sparkSession)
-    return assigned.select(*keep, cluster_col, vec_col).mapInArrow(run, schema), k
+    return assigned.select(*keep, cluster_col, vec_col).mapInArrow(run, schema), len(st.clusters)
 
 
 def silhouette_by_cluster(assigned: DataFrame, vec_col: str = "scaled",
                           cluster_col: str = "cluster") -> DataFrame:
     """Mean silhouette per cluster and over all points (the row with null cluster)."""
     pts, _ = silhouette_points(assigned, vec_col, cluster_col)
-    return (pts.rollup(cluster_col)
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette"))
-            .select(F.col(cluster_col).alias("cluster"), "n", "silhouette"))
+    return silhouette_summary(pts, cluster_col)

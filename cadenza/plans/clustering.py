@@ -100,23 +100,37 @@ def _dense_numbering(centers: np.ndarray, sizes: dict[int, int]) -> tuple[np.nda
     return centers[keep], {i: sizes[c] for i, c in enumerate(keep)}
 
 
+def check_documents(docs: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
+    """One narrow row per document: oid, filename, vector length and the
+    reason its vector cannot be clustered (null when it can)."""
+    return FS.with_oid(docs).select("oid", "filename", FS.feature_size("features").alias("feature_size"),
+                                    vector_problem(dim).alias("reason"))
+
+
 def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int = FEATURE_DIM,
                    k: int = 5, seed: int = 42, max_iter: int = 20, tol: float = 1e-4,
                    refine_rounds: int = 100, store: ScaledStore | None = None) -> ClusteringRun:
     """Profile, validate, scale, cluster, evaluate and store the feature store.
 
-    Raises ``ValueError`` when no valid vector remains after the filters.
+    Wide vectors are read four times: once to check every document (the
+    narrow result gives the profile, the length histogram and the
+    quarantine), once to fit the scaler, once to scale, and once more for
+    the final assignment and silhouette; k-means reads the stored scaled
+    vectors. Raises ``ValueError`` when no valid vector remains.
     """
     schema = [(f.name, f.dataType.simpleString()) for f in docs.schema.fields]
-    write_table(FS.profile_table(docs), f"{folder}/profile")
-    sizes_tbl = write_table(FS.feature_sizes(docs), f"{folder}/feature_sizes")
-    docs = FS.with_oid(docs)
-    quarantine = (docs.withColumn("reason", vector_problem(dim)).filter(F.col("reason").isNotNull())
-                  .select("oid", "filename", "reason"))
-    write_table(quarantine, f"{folder}/quarantine")
-
-    if docs.filter(is_valid_vector("features", dim)).isEmpty():
+    checked = write_table(check_documents(docs, dim), f"{folder}/checked")
+    counts = checked.agg(F.count(F.lit(1)).alias("rows"),
+                         F.count_if(F.col("reason").isNull()).alias("valid")).first()
+    profile = [(i + 1, name, dtype, counts["rows"]) for i, (name, dtype) in enumerate(schema)]
+    write_table(spark.createDataFrame(profile, "position int, column_name string, data_type string, row_count long"),
+                f"{folder}/profile")
+    sizes_tbl = write_table(checked.groupBy("feature_size").agg(F.count(F.lit(1)).alias("n")),
+                            f"{folder}/feature_sizes")
+    write_table(checked.filter(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    if not counts["valid"]:
         raise ValueError(f"no feature vector of exactly {dim} finite values; nothing to cluster")
+
     if store is None:
         store = fit_and_scale(spark, docs, folder, dim)
     scaled = store.scaled(spark)
@@ -125,21 +139,19 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
     model.write().overwrite().save(f"{folder}/kmeans_model")
     start = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     res = C.lloyd(scaled, start, max_rounds=refine_rounds)
+    centers, stats = C.drop_empty(res)
+    sizes = {int(c): int(n) for c, n in zip(stats.clusters, stats.n)}
 
-    sizes = C.cluster_sizes_of(C.assign(scaled, res.centers, keep=["oid"]))
-    centers, sizes = _dense_numbering(res.centers, sizes)
-    assigned = C.assign(scaled, centers, keep=POINT_COLUMNS)
-    write_table(assigned, f"{folder}/assignments", partition_by=["cluster"])
+    assigned = write_table(C.assign_with_silhouette(scaled, centers, stats, keep=POINT_COLUMNS),
+                           f"{folder}/assignments", partition_by=["cluster"])
     write_table(C.centers_frame(spark, centers, sizes), f"{folder}/centers")
-
-    with_vec = C.assign(scaled, centers, keep=["oid", "scaled"])
-    sil = write_table(C.silhouette_by_cluster(with_vec), f"{folder}/silhouette")
+    sil = write_table(C.silhouette_summary(assigned), f"{folder}/silhouette")
     overall = sil.filter(F.col("cluster").isNull()).select("silhouette").first()
     silhouette = None if overall is None else overall[0]
 
     report = {
         "schema": schema,
-        "row_count": int(docs.count()),
+        "row_count": int(counts["rows"]),
         "feature_sizes": {str(r["feature_size"]): r["n"] for r in sizes_tbl.collect()},
         "valid_points": store.n_points,
         "clusters": {str(c): n for c, n in sizes.items()},
@@ -160,9 +172,11 @@ def scaled_store(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) ->
     """Scaler fitted on the data folder's feature store, computed once per session."""
     def build():
         docs = read_table(spark, data_dir, "track_features")
-        if FS.valid_documents(docs, dim).isEmpty():
+        try:
+            return fit_and_scale(spark, docs, run_folder(spark, "scaled"), dim)
+        except ValueError:
+            log.warning("no valid feature vector in %s", data_dir)
             return None
-        return fit_and_scale(spark, docs, run_folder(spark, "scaled"), dim)
     return once(spark, ("scaled", data_dir, dim), build)
 
 
@@ -262,12 +276,10 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tup
     for k in ks:
         model = C.kmeans_mllib(scaled, k=k, seed=seed)
         res = C.lloyd(scaled, np.array(model.clusterCenters(), dtype=np.float64), max_rounds=100)
-        assigned = C.assign(scaled, res.centers, keep=["oid", "scaled"]).cache()
-        cost = C.kmeans_cost(assigned)
-        sil = (C.silhouette_by_cluster(assigned).filter(F.col("cluster").isNull())
-               .select("silhouette").first()[0])
-        assigned.unpersist()
-        rows.append((int(k), float(cost), None if sil is None else float(sil)))
+        centers, stats = C.drop_empty(res)
+        scored = C.assign_with_silhouette(scaled, centers, stats, keep=["oid"])
+        agg = scored.agg(F.sum("distance").alias("cost"), F.avg("silhouette").alias("sil")).first()
+        rows.append((int(k), float(agg["cost"] or 0.0), None if agg["sil"] is None else float(agg["sil"])))
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
 
 
