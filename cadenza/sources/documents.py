@@ -60,12 +60,14 @@ def export_results(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write a result table for downstream use and return it read back.
 
-    ``fmt`` is any Spark format (parquet, json, csv, ...); CSV gets a header.
+    ``fmt`` is any Spark format (parquet, json, csv, ...); CSV gets a header
+    and keeps leading and trailing blanks, which are part of file names.
     With ``partition_by`` each value gets its own folder.
     """
     w = df.write.format(fmt).mode(mode)
+    csv_options = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     if fmt == "csv":
-        w = w.option("header", "true")
+        w = w.options(**csv_options)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -73,6 +75,6 @@ def export_results(df: DataFrame, path: str, fmt: str = "parquet",
     if fmt in ("csv", "json"):
         reader = reader.schema(df.schema)
         if fmt == "csv":
-            reader = reader.option("header", "true")
+            reader = reader.options(**csv_options)
     back = reader.load(path)
     return back.select(*df.columns)
