@@ -106,3 +106,23 @@ def coerce_feature(c: Column | str, data_type: DataType) -> Column:
 def oid_as_int(c: Column | str = "oid") -> Column:
     """A document id read as a 32-bit integer, null unless it is one."""
     return cast_numeric(c, IntegerType())
+
+
+# Scale that puts an event id (a non-negative 64-bit integer, below 10^19) under a timestamp.
+_ID_SCALE = 10 ** 19
+
+
+def event_order_key(ts: Column | str, event_id: Column | str) -> Column:
+    """A single decimal that orders events by (timestamp, id).
+
+    ``unix_micros(ts) * 10^19 + id`` as ``decimal(38,0)``: a later timestamp
+    always wins and equal timestamps are ordered by the (non-negative) id.
+    Unlike a struct, a decimal is a fixed-size aggregation buffer, so
+    ``max_by(value, key)`` runs as a hash aggregate with map-side combining
+    instead of sorting every partition.
+    """
+    from decimal import Decimal
+
+    micros = F.unix_micros(_col(ts)).cast("decimal(19,0)")
+    return (micros * F.lit(Decimal(_ID_SCALE)).cast("decimal(20,0)")
+            + _col(event_id).cast("decimal(19,0)")).cast("decimal(38,0)")

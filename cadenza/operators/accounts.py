@@ -61,7 +61,8 @@ def audit_login_attempts(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """
     accounts = (users.filter(F.col("username").isNotNull() & F.col("password_digest").isNotNull())
                 .groupBy("username", "password_digest").agg(F.min("user_oid").alias("user_oid")))
-    distinct = attempts.dropDuplicates(["attempt_id"])
+    # Rows logged twice are identical, so a distinct over the used columns removes them.
+    distinct = attempts.select("attempt_id", "username", "password_digest", "attempted_at").distinct()
     return (distinct.join(accounts, ["username", "password_digest"], "left")
             .select("attempt_id", "username", "attempted_at",
                     F.col("user_oid").isNotNull().alias("success"), "user_oid"))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cadenza.functions.columns import event_order_key
+
 RATING_MIN = 1.0
 RATING_MAX = 5.0
 
@@ -33,14 +35,22 @@ def is_valid_rating() -> Column:
             & (r >= RATING_MIN) & (r <= RATING_MAX))
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``rating_id``; re-sent copies are identical, so any copy will do."""
-    return events.dropDuplicates(["rating_id"])
+EVENT_COLUMNS = ["rating_id", "user_oid", "track_id", "rating", "rated_at"]
+
+
+def distinct_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``rating_id``.
+
+    Re-sent copies are identical rows, so a plain ``distinct`` over the
+    needed columns removes them; unlike ``dropDuplicates`` on the id, which
+    keeps the first value of every other column, it runs as a hash aggregate.
+    """
+    return events.select(*(columns or EVENT_COLUMNS)).distinct()
 
 
 def validate_ratings(events: DataFrame) -> DataFrame:
     """Every distinct event with ``valid`` and the first failing check as ``reason``."""
-    return (distinct_events(events)
+    return (distinct_events(events, ["rating_id", "user_oid", "track_id", "rating"])
             .select("rating_id", "user_oid", "track_id", "rating", rating_problem().alias("reason"))
             .withColumn("valid", F.col("reason").isNull())
             .select("rating_id", "user_oid", "track_id", "rating", "valid", "reason"))
@@ -55,13 +65,17 @@ def latest_ratings(events: DataFrame) -> DataFrame:
     """The current rating of every (user, track) pair from usable events.
 
     Copies of one event cannot change a maximum, so no deduplication pass
-    is needed; the aggregate keeps one struct per pair and task.
+    is needed; the aggregate keeps one row per pair and task.
     """
-    last = F.max(F.struct("rated_at", "rating_id", "rating"))
-    return (events.filter(is_valid_rating())
-            .groupBy("user_oid", "track_id").agg(last.alias("m"))
-            .select("user_oid", "track_id", F.col("m.rating").alias("rating"),
-                    F.col("m.rated_at").alias("rated_at"), F.col("m.rating_id").alias("rating_id")))
+    return latest_per_pair(events.filter(is_valid_rating()))
+
+
+def latest_per_pair(rows: DataFrame) -> DataFrame:
+    """Per (user, track), the row with the latest ``rated_at``, ties to the larger ``rating_id``."""
+    key = event_order_key("rated_at", "rating_id")
+    return (rows.groupBy("user_oid", "track_id")
+            .agg(F.max_by("rating", key).alias("rating"), F.max_by("rated_at", key).alias("rated_at"),
+                 F.max_by("rating_id", key).alias("rating_id")))
 
 
 def track_rating_stats(latest: DataFrame) -> DataFrame:
@@ -197,7 +211,4 @@ def merge_current(current: DataFrame | None, events: DataFrame) -> DataFrame:
     incoming = latest_ratings(events)
     cols = ["user_oid", "track_id", "rating", "rated_at", "rating_id"]
     both = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
-    last = F.max(F.struct("rated_at", "rating_id", "rating"))
-    return (both.groupBy("user_oid", "track_id").agg(last.alias("m"))
-            .select("user_oid", "track_id", F.col("m.rating").alias("rating"),
-                    F.col("m.rated_at").alias("rated_at"), F.col("m.rating_id").alias("rating_id")))
+    return latest_per_pair(both).select(*cols)

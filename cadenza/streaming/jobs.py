@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from cadenza.operators import audio as AU
 from cadenza.operators import recommend as R
-from cadenza.operators.ratings import is_valid_rating
+from cadenza.operators.ratings import is_valid_rating, latest_per_pair
 
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -105,10 +105,7 @@ def latest_ratings(events: DataFrame, out_dir: str, checkpoint: str, dedup_delay
     valid = (events.filter(is_valid_rating())
              .withWatermark("rated_at", dedup_delay)
              .dropDuplicatesWithinWatermark(["rating_id"]))
-    current = (valid.groupBy("user_oid", "track_id")
-               .agg(F.max(F.struct("rated_at", "rating_id", "rating")).alias("m"))
-               .select("user_oid", "track_id", F.col("m.rating").alias("rating"),
-                       F.col("m.rated_at").alias("rated_at"), F.col("m.rating_id").alias("rating_id")))
+    current = latest_per_pair(valid)
     writer = (current.writeStream.outputMode("update").foreachBatch(_versioned_writer(out_dir))
               .option("checkpointLocation", checkpoint))
     return _start(writer, available_now, wait)
