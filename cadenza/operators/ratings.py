@@ -212,3 +212,24 @@ def merge_current(current: DataFrame | None, events: DataFrame) -> DataFrame:
     cols = ["user_oid", "track_id", "rating", "rated_at", "rating_id"]
     both = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
     return latest_per_pair(both).select(*cols)
+
+
+# Upper bounds (hours) of the arrival-delay buckets; the last bucket is open.
+DELAY_BUCKETS_HOURS = [1, 6, 24, 72, 168]
+
+
+def rating_arrival_delay(events: DataFrame) -> DataFrame:
+    """Distinct usable events by how long after ``rated_at`` they arrived.
+
+    Buckets end at 1, 6, 24, 72 and 168 hours, and the last holds anything
+    later, so the lateness a stream must accept can be read off directly.
+    ``bucket`` is the bucket's upper bound in hours (null for the open one).
+    """
+    delay_h = (F.unix_micros("received_at") - F.unix_micros("rated_at")) / F.lit(3.6e9)
+    bucket = F.lit(None).cast("int")
+    for bound in reversed(DELAY_BUCKETS_HOURS):
+        bucket = F.when(delay_h < bound, F.lit(bound)).otherwise(bucket)
+    valid = distinct_events(events.filter(is_valid_rating()),
+                            ["rating_id", "user_oid", "track_id", "rating", "rated_at", "received_at"])
+    return (valid.groupBy(bucket.alias("bucket_hours"))
+            .agg(F.count(F.lit(1)).alias("n_events"), F.max(delay_h).alias("max_delay_hours")))

@@ -208,3 +208,8 @@ def ingest_ratings_feedback(spark: SparkSession, data_dir: str, table_dir: str |
     v1 = write_table(RT.merge_current(None, events), f"{folder}/v1")
     v2 = write_table(RT.merge_current(v1, events), f"{folder}/v2")
     return v2
+
+
+def rating_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rating events by arrival delay, to choose the stream's lateness."""
+    return RT.rating_arrival_delay(_events(spark, data_dir))

@@ -50,3 +50,9 @@ def seed_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored vectors of each distinct requested name, matched exactly."""
     return FS.lookup_track(_requests(spark, data_dir), read_table(spark, data_dir, "track_features"))
+
+
+def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: requests, users and how many were answered or not, and why."""
+    usable = FS.valid_documents(read_table(spark, data_dir, "track_features")).select("filename")
+    return R.request_outcomes_daily(_requests(spark, data_dir), usable)

@@ -50,6 +50,8 @@ REFERENCE_SQL = {
     "duplicate_usernames": "duplicate_usernames.sql",
     "precompute_track_neighbors": "track_neighbors.sql",
     "exact_nearest_tracks": "exact_nearest_tracks.sql",
+    "request_outcomes_daily": "request_outcomes_daily.sql",
+    "rating_arrival_delay": "rating_arrival_delay.sql",
 }
 
 

@@ -45,6 +45,8 @@ QUERIES = {
     "duplicate_usernames": accounts.duplicate_usernames,
     "precompute_track_neighbors": neighbors.precompute_track_neighbors,
     "exact_nearest_tracks": neighbors.exact_nearest_tracks,
+    "request_outcomes_daily": recommend.request_outcomes_daily,
+    "rating_arrival_delay": collaborative.rating_arrival_delay,
 }
 
 # Queries stated by SQL that run as streams are checked with the entry points.
