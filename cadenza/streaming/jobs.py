@@ -23,6 +23,8 @@ from pyspark.sql.window import Window
 from cadenza.operators import audio as AU
 from cadenza.operators import recommend as R
 from cadenza.operators.ratings import is_valid_rating, latest_per_pair
+from cadenza.plans.workspace import write_table
+from cadenza.session import new_run_folder
 
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -153,6 +155,8 @@ def login_audit(attempts: DataFrame, users: DataFrame, out_dir: str, checkpoint:
     """
     accounts = (users.filter(F.col("username").isNotNull() & F.col("password_digest").isNotNull())
                 .groupBy("username", "password_digest").agg(F.min("user_oid").alias("user_oid")))
+    # Written once so that micro-batches join a stored table instead of re-aggregating the registry.
+    accounts = write_table(accounts, f"{new_run_folder(attempts.sparkSession, 'login-accounts')}/accounts")
     distinct = (attempts.withWatermark("attempted_at", dedup_delay)
                 .dropDuplicatesWithinWatermark(["attempt_id"]))
     labelled = (distinct.join(accounts, ["username", "password_digest"], "left")
@@ -168,10 +172,15 @@ def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, c
     """Answer requests as they arrive from the stored cluster assignments.
 
     The per-name seed table and the per-cluster lists (``n`` rows per
-    cluster) are static; each request is joined to them and appended to the
-    results through the file sink, so no request is answered twice.
+    cluster) are built once from the assignments and stored; each request
+    is joined to them and appended to the results through the file sink, so
+    no request is answered twice.
     """
-    answers = R.recommend_for_requests(requests.select("request_id", "music_file"), assignments, n)
+    lookup = new_run_folder(requests.sparkSession, "request-lookup")
+    seeds = write_table(R.seed_clusters(assignments), f"{lookup}/seeds")
+    lists = write_table(R.cluster_name_lists(assignments, n), f"{lookup}/lists")
+    answers = R.recommend_for_requests(requests.select("request_id", "music_file"), None, n,
+                                       seeds=seeds, lists=lists)
     writer = (answers.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return _start(writer, available_now, wait)
