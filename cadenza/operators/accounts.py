@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def signup_decisions(signups: DataFrame, users: DataFrame) -> DataFrame:
@@ -23,10 +22,13 @@ def signup_decisions(signups: DataFrame, users: DataFrame) -> DataFrame:
     forms = signups.join(taken, "username", "left")
     invalid = (F.col("username").isNull() | (F.col("username") == "") | F.col("password_digest").isNull())
     candidate = ~invalid & F.col("_taken").isNull()
-    first = F.min(F.when(candidate, F.col("signup_id"))).over(Window.partitionBy("username"))
+    # The earliest candidate form per name, as an aggregate (combined inside each
+    # task) rather than a window, so one much-requested name is not one big sort.
+    firsts = (forms.filter(candidate).groupBy("username").agg(F.min("signup_id").alias("_first")))
+    forms = forms.join(firsts, "username", "left")
     reason = (F.when(invalid, F.lit("invalid"))
               .when(F.col("_taken").isNotNull(), F.lit("exists"))
-              .when(F.col("signup_id") != first, F.lit("duplicate")))
+              .when(F.col("signup_id") != F.col("_first"), F.lit("duplicate")))
     return (forms.withColumn("reason", reason)
             .select("signup_id", "username", F.col("reason").isNull().alias("accepted"), "reason",
                     "password_digest", "submitted_at"))
