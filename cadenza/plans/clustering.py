@@ -152,7 +152,9 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
     report = {
         "schema": schema,
         "row_count": int(counts["rows"]),
-        "feature_sizes": {str(r["feature_size"]): r["n"] for r in sizes_tbl.collect()},
+        # The most common lengths; the whole histogram is the feature_sizes table.
+        "feature_sizes": {str(r["feature_size"]): r["n"]
+                          for r in sizes_tbl.orderBy(F.col("n").desc()).limit(20).collect()},
         "valid_points": store.n_points,
         "clusters": {str(c): n for c, n in sizes.items()},
         "refine_rounds": res.rounds,
