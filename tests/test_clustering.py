@@ -185,3 +185,14 @@ def test_kmeans_fit_sizes_match_assignment(spark, sf001):
     centers = PC.kmeans_fit(spark, sf001).collect()
     sizes = {r["cluster"]: r["n_documents"] for r in PC.cluster_sizes(spark, sf001).collect()}
     assert {r["cluster"]: r["size"] for r in centers} == sizes
+
+
+def test_k_sweep_costs_stay_below_one_cluster(spark, table_run, sf001):
+    _, scaled, _ = table_run
+    x = np.array(list(scaled.values()))
+    single = float(((x - x.mean(0)) ** 2).sum())
+    rows = PC.kmeans_k_sweep(spark, sf001, ks=(2, 3, 5)).collect()
+    assert [r["k"] for r in sorted(rows)] == [2, 3, 5]
+    for r in rows:
+        assert 0 <= r["cost"] <= single * (1 + 1e-9)
+        assert -1 <= r["silhouette"] <= 1
