@@ -152,6 +152,23 @@ def assign(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
     return points.select(*dict.fromkeys(keep + [vec_col])).mapInArrow(run, schema)
 
 
+def predict_clusters(vectors: DataFrame, bounds: Bounds, centers: np.ndarray,
+                     features_col: str = "features", keep: list[str] | None = None,
+                     scale: bool = True) -> DataFrame:
+    """Cluster of each raw vector from a fitted scaler and centres, without refitting.
+
+    With ``scale=False`` the raw vector goes straight to the centres, which
+    were fitted on scaled vectors; that can pick a different cluster than the
+    stored one and is kept only to reproduce such results.
+    """
+    keep = list(keep if keep is not None else [c for c in vectors.columns if c != features_col])
+    if scale:
+        pts = scale_rows(vectors, bounds, features_col=features_col, out_col="_pt", keep=keep)
+    else:
+        pts = vectors.select(*keep, F.col(features_col).alias("_pt"))
+    return assign(pts, centers, vec_col="_pt", keep=keep)
+
+
 def _cluster_sums(points: DataFrame, centers: np.ndarray | None, vec_col: str,
                   key_col: str | None = None, cluster_col: str | None = None) -> DataFrame:
     """Per-cluster count, vector sum and sum of squared norms, plus an

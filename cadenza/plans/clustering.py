@@ -298,8 +298,7 @@ def predict_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     names = requests.select(F.col("music_file").alias("filename")).filter(F.col("filename").isNotNull()).distinct()
     firsts = FS.first_per_filename(docs.join(names, "filename", "left_semi")).select("filename", "oid")
     seed_docs = docs.select("oid", "features").join(firsts, "oid")
-    scaled = C.scale_rows(seed_docs, run.store.bounds, keep=["oid", "filename"])
-    seeds = C.assign(scaled, run.centers, keep=["oid", "filename"])
+    seeds = C.predict_clusters(seed_docs, run.store.bounds, run.centers, keep=["oid", "filename"])
     return (requests.join(seeds, requests["music_file"] == seeds["filename"])
             .select("request_id", "oid", "cluster"))
 

@@ -17,3 +17,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the data folder ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def id_table(spark: SparkSession, ids: list, name: str, data_type: str = "int") -> DataFrame:
+    """A one-column relation of the given ids, with an explicit type.
+
+    For choosing a handful of users or tracks to score (for example the
+    users passed to ``recommend_for_subset``).
+    """
+    return spark.createDataFrame([(i,) for i in ids], f"{name} {data_type}")

@@ -69,9 +69,10 @@ def test_seed_is_scaled_before_prediction(spark, six_run):
     stored = six_run.assignments(spark).filter(F.col("filename") == "a.mp3").first()["cluster"]
     assert int(np.argmin(((six_run.centers - raw) ** 2).sum(1))) != stored
     seed = docs_frame(spark, SIX[:1]).withColumn("oid", F.col("_id.oid")).select("oid", "features")
-    scaled = C.scale_rows(seed, six_run.store.bounds, keep=["oid"])
-    predicted = C.assign(scaled, six_run.centers, keep=["oid"]).first()["cluster"]
-    assert predicted == stored
+    predicted = C.predict_clusters(seed, six_run.store.bounds, six_run.centers, keep=["oid"]).first()
+    assert predicted["cluster"] == stored
+    raw = C.predict_clusters(seed, six_run.store.bounds, six_run.centers, keep=["oid"], scale=False).first()
+    assert raw["cluster"] != stored
 
 
 def test_invalid_vectors_are_quarantined(spark):
