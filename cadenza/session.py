@@ -18,11 +18,15 @@ from pyspark.sql import SparkSession
 WIDE_ROW_ARROW_BATCH = 256
 # Rows per vectorised Parquet batch for wide nested columns.
 WIDE_ROW_PARQUET_BATCH = 256
+# Bytes per Arrow batch handed to Python workers, whatever the row count: a
+# row holding a block of wide vectors or a whole audio file can be tens of MB.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
 
 def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
     """Lower batch sizes so one batch of wide vectors stays well below a gigabyte."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(WIDE_ROW_ARROW_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(WIDE_ROW_PARQUET_BATCH))
     spark.conf.set("spark.sql.inMemoryColumnarStorage.batchSize", str(WIDE_ROW_PARQUET_BATCH))
     return spark
