@@ -268,20 +268,29 @@ def kmeans_fixed_init(spark: SparkSession, data_dir: str, k: int = 5, max_rounds
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(2, 11)),
-                   seed: int = 42) -> DataFrame:
-    """Cost and silhouette of a k-means fit for each cluster count in ``ks``."""
+                   seed: int = 42, parallel: int = 3) -> DataFrame:
+    """Cost and silhouette of a k-means fit for each cluster count in ``ks``.
+
+    The fits are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads and share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     store = scaled_store(spark, data_dir)
     if store is None:
         return spark.createDataFrame([], "k int, cost double, silhouette double")
     scaled = store.scaled(spark)
-    rows = []
-    for k in ks:
+
+    def fit(k: int) -> tuple[int, float, float | None]:
         model = C.kmeans_mllib(scaled, k=k, seed=seed)
         res = C.lloyd(scaled, np.array(model.clusterCenters(), dtype=np.float64), max_rounds=100)
         centers, stats = C.drop_empty(res)
         scored = C.assign_with_silhouette(scaled, centers, stats, keep=["oid"])
         agg = scored.agg(F.sum("distance").alias("cost"), F.avg("silhouette").alias("sil")).first()
-        rows.append((int(k), float(agg["cost"] or 0.0), None if agg["sil"] is None else float(agg["sil"])))
+        return int(k), float(agg["cost"] or 0.0), None if agg["sil"] is None else float(agg["sil"])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
+        rows = list(pool.map(fit, ks))
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
 
 
