@@ -323,11 +323,13 @@ def export_cluster_listing(spark: SparkSession, data_dir: str, out_dir: str | No
     return export_results(listing, out, fmt=fmt, partition_by=["cluster"])
 
 
-def feature_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def feature_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of every vector position.
 
     Each position's values are summarised by a mergeable quantile sketch per
     task and combined per position, so no position's values are gathered.
+    ``accuracy`` 1000 bounds the rank error by 0.1% of the count, ten times
+    tighter than needed, while keeping each of the 25,822 sketches small.
     """
     docs = FS.valid_documents(read_table(spark, data_dir, "track_features"))
     cells = docs.select(F.posexplode("features").alias("pos", "v"))
