@@ -278,6 +278,33 @@ def lloyd(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
     return LloydResult(centers, max_rounds, st.sig == prev_sig, st)
 
 
+def lloyd_no_empty(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
+                   key_col: str = "_key", max_rounds: int = 100) -> LloydResult:
+    """Lloyd rounds that refill a cluster left empty.
+
+    An empty cluster's centre moves to the point farthest from its own
+    centre (found with a top-m query, so only m vectors reach the driver) and
+    the rounds continue, so all clusters stay populated unless there are
+    fewer distinct points than centres.
+    """
+    res = lloyd(points, centers, vec_col, key_col, max_rounds)
+    for _ in range(len(centers)):
+        present = {int(c) for c in res.stats.clusters}
+        empty = [c for c in range(len(res.centers)) if c not in present]
+        if not empty:
+            break
+        far = (assign(points, res.centers, vec_col=vec_col, keep=[vec_col])
+               .orderBy(F.col("distance").desc()).limit(len(empty)).collect())
+        far = [r for r in far if r["distance"] > 0]
+        if not far:
+            break
+        moved = res.centers.copy()
+        for c, row in zip(empty, far):
+            moved[c] = np.asarray(row[vec_col], dtype=np.float64)
+        res = lloyd(points, moved, vec_col, key_col, max_rounds)
+    return res
+
+
 def drop_empty(res: LloydResult) -> tuple[np.ndarray, ClusterStats]:
     """Centres and stats of the non-empty clusters, renumbered 0..m-1 in order.
 

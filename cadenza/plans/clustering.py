@@ -138,7 +138,7 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
     model = C.kmeans_mllib(scaled, k=k, seed=seed, max_iter=max_iter, tol=tol)
     model.write().overwrite().save(f"{folder}/kmeans_model")
     start = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-    res = C.lloyd(scaled, start, max_rounds=refine_rounds)
+    res = C.lloyd_no_empty(scaled, start, max_rounds=refine_rounds)
     centers, stats = C.drop_empty(res)
     sizes = {int(c): int(n) for c, n in zip(stats.clusters, stats.n)}
 
@@ -283,7 +283,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tup
 
     def fit(k: int) -> tuple[int, float, float | None]:
         model = C.kmeans_mllib(scaled, k=k, seed=seed)
-        res = C.lloyd(scaled, np.array(model.clusterCenters(), dtype=np.float64), max_rounds=100)
+        res = C.lloyd_no_empty(scaled, np.array(model.clusterCenters(), dtype=np.float64), max_rounds=100)
         centers, stats = C.drop_empty(res)
         scored = C.assign_with_silhouette(scaled, centers, stats, keep=["oid"])
         agg = scored.agg(F.sum("distance").alias("cost"), F.avg("silhouette").alias("sil")).first()

@@ -197,3 +197,13 @@ def test_k_sweep_costs_stay_below_one_cluster(spark, table_run, sf001):
     for r in rows:
         assert 0 <= r["cost"] <= single * (1 + 1e-9)
         assert -1 <= r["silhouette"] <= 1
+
+
+def test_empty_cluster_is_refilled(spark):
+    """A start whose third centre attracts no point still ends with three clusters."""
+    rows = [(f"{i:024x}", [float(v), 0.0], i) for i, v in enumerate([0, 0.1, 0.2, 5, 5.1, 5.2, 10, 10.1])]
+    pts = spark.createDataFrame(rows, "oid string, scaled array<double>, _key long")
+    start = np.array([[0.1, 0.0], [7.0, 0.0], [100.0, 0.0]])
+    res = C.lloyd_no_empty(pts, start)
+    assert len(res.stats.clusters) == 3
+    assert sorted(res.sizes.values()) == [2, 3, 3]
