@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from cadenza.functions.columns import FEATURE_DIM, is_valid_vector
 from cadenza.operators import clustering as C
 from cadenza.operators import featurestore as FS
-from cadenza.plans.workspace import once, run_folder, write_table
+from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
 from cadenza.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -123,11 +123,12 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
     counts = checked.agg(F.count(F.lit(1)).alias("rows"),
                          F.count_if(F.col("reason").isNull()).alias("valid")).first()
     profile = [(i + 1, name, dtype, counts["rows"]) for i, (name, dtype) in enumerate(schema)]
-    write_table(spark.createDataFrame(profile, "position int, column_name string, data_type string, row_count long"),
-                f"{folder}/profile")
-    sizes_tbl = write_table(checked.groupBy("feature_size").agg(F.count(F.lit(1)).alias("n")),
-                            f"{folder}/feature_sizes")
-    write_table(checked.filter(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    profile_df = spark.createDataFrame(profile, "position int, column_name string, data_type string, row_count long")
+    _, sizes_tbl, _ = run_concurrently(
+        lambda: write_table(profile_df, f"{folder}/profile"),
+        lambda: write_table(checked.groupBy("feature_size").agg(F.count(F.lit(1)).alias("n")),
+                            f"{folder}/feature_sizes"),
+        lambda: write_table(checked.filter(F.col("reason").isNotNull()), f"{folder}/quarantine"))
     if not counts["valid"]:
         raise ValueError(f"no feature vector of exactly {dim} finite values; nothing to cluster")
 
@@ -144,8 +145,9 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
 
     assigned = write_table(C.assign_with_silhouette(scaled, centers, stats, keep=POINT_COLUMNS),
                            f"{folder}/assignments", partition_by=["cluster"])
-    write_table(C.centers_frame(spark, centers, sizes), f"{folder}/centers")
-    sil = write_table(C.silhouette_summary(assigned), f"{folder}/silhouette")
+    _, sil = run_concurrently(
+        lambda: write_table(C.centers_frame(spark, centers, sizes), f"{folder}/centers"),
+        lambda: write_table(C.silhouette_summary(assigned), f"{folder}/silhouette"))
     overall = sil.filter(F.col("cluster").isNull()).select("silhouette").first()
     silhouette = None if overall is None else overall[0]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import collaborative as CF
 from cadenza.operators import ratings as RT
-from cadenza.plans.workspace import once, run_folder, write_table
+from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
 from cadenza.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,9 +44,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_rating_model(spark: SparkSession, events: DataFrame, folder: str, rank: int = 10,
                      max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> RatingModel:
     """Validate, keep current ratings, map ids, split, fit ALS and store it all."""
-    write_table(RT.validate_ratings(events).filter(~F.col("valid")), f"{folder}/quarantine")
-    latest = write_table(RT.latest_ratings(events), f"{folder}/latest")
-    mapping = write_table(RT.encode_ids(events), f"{folder}/mapping")
+    _, latest, mapping = run_concurrently(
+        lambda: write_table(RT.validate_ratings(events).filter(~F.col("valid")), f"{folder}/quarantine"),
+        lambda: write_table(RT.latest_ratings(events), f"{folder}/latest"),
+        lambda: write_table(RT.encode_ids(events), f"{folder}/mapping"))
     split = write_table(RT.train_test_split(latest, 0.8, seed), f"{folder}/split")
     train = CF.attach_ids(split.filter(F.col("side") == "train"), mapping)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m")).first()
@@ -188,8 +189,9 @@ def collaborative_filtering_job(spark: SparkSession, data_dir: str, n: int = 10)
     mse = CF.rating_mse(m.table(spark, "predictions"), m.train_mean).first()
     log.info("held-out MSE %.4f (training-mean baseline %.4f) on %d pairs",
              mse["mse"] or float("nan"), mse["baseline_mse"] or float("nan"), mse["n_test"])
-    write_table(CF.recommend_for_items(model, mapping, n), f"{m.folder}/item_recommendations")
-    user_recs = write_table(CF.recommend_for_users(model, mapping, n), f"{m.folder}/user_recommendations")
+    _, user_recs = run_concurrently(
+        lambda: write_table(CF.recommend_for_items(model, mapping, n), f"{m.folder}/item_recommendations"),
+        lambda: write_table(CF.recommend_for_users(model, mapping, n), f"{m.folder}/user_recommendations"))
     return user_recs.select("user_oid", "rank", "track_id", F.col("score").cast("double").alias("score"))
 
 

@@ -42,3 +42,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(*steps: Callable[[], Any], workers: int = 4) -> list[Any]:
+    """Run independent steps (each submits its own Spark jobs) from driver threads.
+
+    Small jobs leave most executors idle; submitting independent ones
+    together lets the scheduler overlap them. Results come back in order and
+    the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
