@@ -328,17 +328,6 @@ def centers_from_frame(centers: DataFrame) -> np.ndarray:
     return np.array([r["center"] for r in rows], dtype=np.float64)
 
 
-def cluster_sizes_of(assigned: DataFrame) -> dict[int, int]:
-    return {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def kmeans_cost(assigned: DataFrame) -> float:
-    return float(assigned.agg(F.sum("distance")).first()[0] or 0.0)
-
-
-# --------------------------------------------------------------------------- silhouette
-
-
 def silhouette_points(assigned: DataFrame, vec_col: str = "scaled", cluster_col: str = "cluster",
                       keep: list[str] | None = None) -> tuple[DataFrame, int]:
     """Squared-Euclidean silhouette of every point, and the number of clusters.

@@ -95,11 +95,6 @@ def fit_and_scale(spark: SparkSession, docs: DataFrame, folder: str,
     return ScaledStore(folder, bounds, scaled.count())
 
 
-def _dense_numbering(centers: np.ndarray, sizes: dict[int, int]) -> tuple[np.ndarray, dict[int, int]]:
-    keep = [c for c in range(len(centers)) if sizes.get(c, 0) > 0]
-    return centers[keep], {i: sizes[c] for i, c in enumerate(keep)}
-
-
 def check_documents(docs: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
     """One narrow row per document: oid, filename, vector length and the
     reason its vector cannot be clustered (null when it can)."""
