@@ -207,3 +207,25 @@ def test_empty_cluster_is_refilled(spark):
     res = C.lloyd_no_empty(pts, start)
     assert len(res.stats.clusters) == 3
     assert sorted(res.sizes.values()) == [2, 3, 3]
+
+
+def test_wide_planted_clusters_are_recovered(spark):
+    """400 made-up rows of 25,822 values, row i drawn around i % 5: five groups of 80."""
+    import pandas as pd
+
+    rows = [np.random.default_rng(i).normal(i % 5, 1.0, 25822) for i in range(400)]
+    pdf = pd.DataFrame({
+        "_id": [{"oid": f"{i:024x}"} for i in range(400)],
+        "filename": [f"{i:06d}.mp3" for i in range(400)],
+        "audio_file": [None] * 400,
+        "features": rows,
+        "genre": [None] * 400,
+        "extracted_at": pd.to_datetime(["2024-01-01"] * 400),
+    })
+    docs = spark.createDataFrame(pdf, DOC_SCHEMA).repartition(4)
+    run = PC.run_clustering(spark, docs, PC.run_folder(spark, "test-wide"), k=5)
+    groups = {}
+    for r in run.assignments(spark).collect():
+        groups.setdefault(r["cluster"], set()).add(int(r["filename"][:6]) % 5)
+    assert sorted(run.sizes.values()) == [80] * 5
+    assert all(len(g) == 1 for g in groups.values())
