@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -305,6 +305,55 @@ def lloyd_no_empty(points: DataFrame, centers: np.ndarray, vec_col: str = "scale
     return res
 
 
+def stats_cost(st: ClusterStats) -> float:
+    """Sum of squared distances of points to their cluster means, from cluster sums."""
+    if not len(st.n):
+        return 0.0
+    return float(np.sum(st.sq - np.einsum("ij,ij->i", st.total, st.total) / st.n))
+
+
+def bisecting_mllib(points: DataFrame, k: int = 5, seed: int = 42, vec_col: str = "scaled"):
+    """MLlib bisecting k-means on an array column; returns the model."""
+    vec = points.select(array_to_vector(F.col(vec_col)).alias("_vec"))
+    return BisectingKMeans(featuresCol="_vec", predictionCol="_cluster", k=k, seed=seed).fit(vec)
+
+
+# Ways to place the starting centres before Lloyd rounds.
+STARTS = ("kmeans||", "bisecting")
+
+
+def kmeans_best_start(points: DataFrame, k: int, seed: int = 42, starts: tuple[str, ...] = STARTS,
+                      max_iter: int = 20, tol: float = 1e-4, vec_col: str = "scaled",
+                      refine_rounds: int = 100, parallel: int = 2):
+    """K-means from several starts, each refined to a fixed point; the lowest
+    cost wins (ties to the earlier start).
+
+    ``kmeans||`` is MLlib's k-means with its k-means|| initialisation;
+    ``bisecting`` takes the centres of MLlib's bisecting k-means. On wide,
+    noisy vectors a k-means|| start often puts two centres in one group and
+    one centre over two groups, a fixed point Lloyd rounds cannot leave;
+    splitting the largest cluster first avoids it. The starts run
+    concurrently from driver threads. Returns ``(LloydResult, MLlib model)``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(kind: str):
+        if kind == "kmeans||":
+            model = kmeans_mllib(points, k=k, seed=seed, max_iter=max_iter, tol=tol, vec_col=vec_col)
+        elif kind == "bisecting":
+            model = bisecting_mllib(points, k=k, seed=seed, vec_col=vec_col)
+        else:
+            raise ValueError(f"unknown start {kind!r}; use one of {STARTS}")
+        res = lloyd_no_empty(points, np.array(model.clusterCenters(), dtype=np.float64),
+                             vec_col=vec_col, max_rounds=refine_rounds)
+        return stats_cost(res.stats), res, model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(starts)))) as pool:
+        results = list(pool.map(one, starts))
+    best = min(range(len(results)), key=lambda i: (results[i][0], i))
+    return results[best][1], results[best][2]
+
+
 def drop_empty(res: LloydResult) -> tuple[np.ndarray, ClusterStats]:
     """Centres and stats of the non-empty clusters, renumbered 0..m-1 in order.
 

@@ -104,14 +104,17 @@ def check_documents(docs: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
 
 def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int = FEATURE_DIM,
                    k: int = 5, seed: int = 42, max_iter: int = 20, tol: float = 1e-4,
-                   refine_rounds: int = 100, store: ScaledStore | None = None) -> ClusteringRun:
+                   refine_rounds: int = 100, store: ScaledStore | None = None,
+                   starts: tuple[str, ...] = C.STARTS) -> ClusteringRun:
     """Profile, validate, scale, cluster, evaluate and store the feature store.
 
     Wide vectors are read four times: once to check every document (the
     narrow result gives the profile, the length histogram and the
     quarantine), once to fit the scaler, once to scale, and once more for
     the final assignment and silhouette; k-means reads the stored scaled
-    vectors. Raises ``ValueError`` when no valid vector remains.
+    vectors. K-means runs from each of ``starts`` (MLlib's k-means|| and
+    bisecting k-means) to a fixed point and keeps the one of lowest cost.
+    Raises ``ValueError`` when no valid vector remains.
     """
     schema = [(f.name, f.dataType.simpleString()) for f in docs.schema.fields]
     checked = write_table(check_documents(docs, dim), f"{folder}/checked")
@@ -131,10 +134,9 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
         store = fit_and_scale(spark, docs, folder, dim)
     scaled = store.scaled(spark)
 
-    model = C.kmeans_mllib(scaled, k=k, seed=seed, max_iter=max_iter, tol=tol)
+    res, model = C.kmeans_best_start(scaled, k, seed, starts, max_iter=max_iter, tol=tol,
+                                     refine_rounds=refine_rounds)
     model.write().overwrite().save(f"{folder}/kmeans_model")
-    start = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-    res = C.lloyd_no_empty(scaled, start, max_rounds=refine_rounds)
     centers, stats = C.drop_empty(res)
     sizes = {int(c): int(n) for c, n in zip(stats.clusters, stats.n)}
 
@@ -279,8 +281,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tup
     scaled = store.scaled(spark)
 
     def fit(k: int) -> tuple[int, float, float | None]:
-        model = C.kmeans_mllib(scaled, k=k, seed=seed)
-        res = C.lloyd_no_empty(scaled, np.array(model.clusterCenters(), dtype=np.float64), max_rounds=100)
+        res, _ = C.kmeans_best_start(scaled, k, seed, parallel=1)
         centers, stats = C.drop_empty(res)
         scored = C.assign_with_silhouette(scaled, centers, stats, keep=["oid"])
         agg = scored.agg(F.sum("distance").alias("cost"), F.avg("silhouette").alias("sil")).first()

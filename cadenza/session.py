@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 WIDE_ROW_ARROW_BATCH = 256
 # Rows per vectorised Parquet batch for wide nested columns.
 WIDE_ROW_PARQUET_BATCH = 256
+# Heap of a local-mode session when none is given (the JVM default is 1 GB).
+LOCAL_DRIVER_MEMORY = "8g"
 # Bytes per Arrow batch handed to Python workers, whatever the row count: a
 # row holding a block of wide vectors or a whole audio file can be tens of MB.
 ARROW_BATCH_BYTES = 64 * 1024 * 1024
@@ -43,6 +45,9 @@ def build_session(master: str | None = None, app_name: str = "cadenza",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory is None and master and master.startswith("local"):
+        # In local mode the driver's heap is every executor's heap.
+        driver_memory = LOCAL_DRIVER_MEMORY
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
