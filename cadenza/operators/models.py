@@ -56,10 +56,17 @@ def majority_share(train: DataFrame) -> float | None:
     return counts.agg((F.max("count") / F.sum("count")).alias("s")).first()["s"]
 
 
-def fit_rating_forest(data: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 42):
-    """Random-forest regression from ``scaled`` vectors to ``mean_rating``."""
+def fit_rating_forest(data: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 42,
+                      feature_subset: str = "sqrt"):
+    """Random-forest regression from ``scaled`` vectors to ``mean_rating``.
+
+    Each split considers a random ``sqrt`` subset of the 25,822 positions, the
+    usual choice for very wide inputs, which keeps the per-node statistics
+    small.
+    """
     rf = RandomForestRegressor(featuresCol="_vec", labelCol="mean_rating", predictionCol="prediction",
-                               numTrees=num_trees, maxDepth=max_depth, seed=seed)
+                               numTrees=num_trees, maxDepth=max_depth, seed=seed,
+                               featureSubsetStrategy=feature_subset)
     return rf.fit(data.withColumn("_vec", array_to_vector("scaled")))
 
 
