@@ -115,3 +115,13 @@ def test_similar_users_against_brute_force(spark, sf001, factors):
         sims = mat @ users[u] / (norms * np.linalg.norm(users[u]))
         order = sorted((-s, v) for s, v in zip(sims, names) if v != u)[:5]
         assert [v for _, v, _ in sorted(got[u])] == [v for _, v in order]
+
+
+def test_forest_predictions_stay_within_the_label_range(spark, sf001):
+    from cadenza.plans import models as PM
+
+    rows = PM.rating_forest_regressor(spark, sf001).collect()
+    assert rows
+    lo, hi = min(r["mean_rating"] for r in rows), max(r["mean_rating"] for r in rows)
+    assert all(lo - 1e-9 <= r["prediction"] <= hi + 1e-9 for r in rows)
+    assert len({r["track_id"] for r in rows}) == len(rows)
