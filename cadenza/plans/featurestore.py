@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import oid_as_int
+from cadenza.functions.columns import FEATURE_DIM, oid_as_int
 from cadenza.operators import featurestore as FS
 from cadenza.plans.workspace import run_folder, write_table
 from cadenza.sources import documents as D
@@ -22,7 +22,7 @@ def list_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.list_catalog(_docs(spark, data_dir))
 
 
-def filter_dimension(spark: SparkSession, data_dir: str, dim: int = 25822) -> DataFrame:
+def filter_dimension(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
     """Documents whose vector has exactly ``dim`` elements."""
     return FS.filter_dimension(_docs(spark, data_dir), dim)
 
@@ -42,12 +42,12 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.profile_table(_docs(spark, data_dir))
 
 
-def check_trainable(spark: SparkSession, data_dir: str, dim: int = 25822) -> DataFrame:
+def check_trainable(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
     """Whether clustering can run, counted after the length filter."""
     return FS.check_trainable(_docs(spark, data_dir), dim)
 
 
-def validate_feature_documents(spark: SparkSession, data_dir: str, dim: int = 25822) -> DataFrame:
+def validate_feature_documents(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
     """Validity and first failing check per document; invalid ones go to a quarantine table."""
     checked = write_table(FS.validate_feature_documents(_docs(spark, data_dir), dim),
                           f"{run_folder(spark, 'feature-validation')}/checked")
@@ -92,7 +92,7 @@ def coerce_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.coerce_features(_docs(spark, data_dir))
 
 
-def to_vector(spark: SparkSession, data_dir: str, dim: int = 25822) -> DataFrame:
+def to_vector(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
     """Model vectors for documents of length ``dim``; null elements are reported as errors."""
     vectors, errors = FS.to_vector(_docs(spark, data_dir), dim)
     write_table(errors, f"{run_folder(spark, 'vector-errors')}/errors")
