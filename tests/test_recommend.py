@@ -103,3 +103,18 @@ def test_export_round_trip(spark, sf001, scratch, fmt):
     out = PC.export_cluster_listing(spark, sf001, out_dir=f"{scratch}/listing", fmt=fmt)
     expect = PC.clustering(spark, sf001).assignments(spark).select("cluster", "oid", "filename")
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+
+
+def test_salted_pairing_equals_broadcast_pairing(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cadenza.operators import recommend as R
+
+    run = PC.clustering(spark, sf001)
+    a = run.assignments(spark)
+    seeds = R.seed_clusters(a).select(F.col("filename").alias("seed"), "cluster")
+    members = a.select("cluster", "oid", "filename")
+    broadcast = R.pair_with_cluster_members(seeds, members)
+    salted = R.pair_with_cluster_members(seeds, members, max_broadcast_rows=0, salt_buckets=7)
+    cols = ["seed", "cluster", "oid", "filename"]
+    assert sorted(map(tuple, broadcast.select(cols).collect())) == sorted(map(tuple, salted.select(cols).collect()))
