@@ -180,7 +180,7 @@ def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, c
     seeds = write_table(R.seed_clusters(assignments), f"{lookup}/seeds")
     lists = write_table(R.cluster_name_lists(assignments, n), f"{lookup}/lists")
     answers = R.recommend_for_requests(requests.select("request_id", "music_file"), None, n,
-                                       seeds=seeds, lists=lists)
+                                       seeds=seeds, lists=lists, split_hot=False)
     writer = (answers.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return _start(writer, available_now, wait)

@@ -118,3 +118,21 @@ def test_salted_pairing_equals_broadcast_pairing(spark, sf001):
     salted = R.pair_with_cluster_members(seeds, members, max_broadcast_rows=0, salt_buckets=7)
     cols = ["seed", "cluster", "oid", "filename"]
     assert sorted(map(tuple, broadcast.select(cols).collect())) == sorted(map(tuple, salted.select(cols).collect()))
+
+
+def test_hot_seed_split_gives_the_same_answers(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cadenza.operators import recommend as R
+
+    run = PC.clustering(spark, sf001)
+    a = run.assignments(spark)
+    name = a.select("filename").first()[0]
+    base = spark.read.parquet(f"{sf001}/track_requests.parquet").select("request_id", "music_file")
+    # a third of the requests name one seed
+    hot = base.withColumn("music_file", F.when(F.col("request_id") % 3 == 0, F.lit(name))
+                          .otherwise(F.col("music_file")))
+    assert R.hot_names(hot) and name in R.hot_names(hot)
+    split = sorted(map(tuple, R.recommend_for_requests(hot, a).collect()), key=str)
+    plain = sorted(map(tuple, R.recommend_for_requests(hot, a, split_hot=False).collect()), key=str)
+    assert split == plain
