@@ -316,7 +316,7 @@ def export_cluster_listing(spark: SparkSession, data_dir: str, out_dir: str | No
     from cadenza.sources.documents import export_results
 
     run = clustering(spark, data_dir)
-    out = out_dir or f"{run.folder}/listing_{fmt}"
+    out = out_dir or f"{run_folder(spark, 'cluster-listing')}/listing_{fmt}"
     listing = run.assignments(spark).select("cluster", "oid", "filename")
     return export_results(listing, out, fmt=fmt, partition_by=["cluster"])
 

@@ -189,9 +189,10 @@ def collaborative_filtering_job(spark: SparkSession, data_dir: str, n: int = 10)
     mse = CF.rating_mse(m.table(spark, "predictions"), m.train_mean).first()
     log.info("held-out MSE %.4f (training-mean baseline %.4f) on %d pairs",
              mse["mse"] or float("nan"), mse["baseline_mse"] or float("nan"), mse["n_test"])
+    out = run_folder(spark, "cf-recommendations")
     _, user_recs = run_concurrently(
-        lambda: write_table(CF.recommend_for_items(model, mapping, n), f"{m.folder}/item_recommendations"),
-        lambda: write_table(CF.recommend_for_users(model, mapping, n), f"{m.folder}/user_recommendations"))
+        lambda: write_table(CF.recommend_for_items(model, mapping, n), f"{out}/item_recommendations"),
+        lambda: write_table(CF.recommend_for_users(model, mapping, n), f"{out}/user_recommendations"))
     return user_recs.select("user_oid", "rank", "track_id", F.col("score").cast("double").alias("score"))
 
 
@@ -201,7 +202,8 @@ def ingest_ratings_feedback(spark: SparkSession, data_dir: str, table_dir: str |
     Each run writes a new version folder of the table (``v1``, ``v2``, ...)
     and never rewrites the version it reads. Here the events are ingested
     into an empty table and then ingested again, which must leave the table
-    unchanged; the returned rows are the final version.
+    unchanged; the returned rows are the final version. ``table_dir`` must
+    be a new folder.
     """
     events = _events(spark, data_dir)
     folder = table_dir or run_folder(spark, "current-ratings")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.operators import featurestore as FS
 from cadenza.operators import recommend as R
 from cadenza.plans.clustering import clustering
-from cadenza.plans.workspace import write_table
+from cadenza.plans.workspace import run_folder, write_table
 from cadenza.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, n: int = 10) -> D
     cluster, and store the answers as the recommendations table."""
     run = clustering(spark, data_dir)
     recs = R.recommend_for_requests(_requests(spark, data_dir), run.assignments(spark), n)
-    return write_table(recs, f"{run.folder}/recommendations")
+    return write_table(recs, f"{run_folder(spark, 'recommendations')}/recommendations")
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, n: int = 10,

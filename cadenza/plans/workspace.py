@@ -34,9 +34,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return new_run_folder(spark, label)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from storage."""
+    """Write ``df`` as Parquet and return the table read back from storage.
+
+    Jobs write into folders of their own run, so an existing ``path`` is an
+    error rather than something to replace.
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

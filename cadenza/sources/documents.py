@@ -57,9 +57,11 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def export_results(df: DataFrame, path: str, fmt: str = "parquet",
-                   partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+                   partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write a result table for downstream use and return it read back.
 
+    By default an existing ``path`` is an error rather than replaced.
+
     ``fmt`` is any Spark format (parquet, json, csv, ...); CSV gets a header
     and keeps leading and trailing blanks, which are part of file names.
     With ``partition_by`` each value gets its own folder.
