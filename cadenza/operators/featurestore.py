@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.columns import (
     FEATURE_DIM,
     all_finite,
+    coerce_feature,
     document_id,
     feature_size,
     has_dimension,
@@ -161,7 +162,5 @@ def to_vector(docs: DataFrame, dim: int = FEATURE_DIM) -> tuple[DataFrame, DataF
 
 def coerce_features(docs: DataFrame) -> DataFrame:
     """The ``features`` field coerced to a vector or null, by its stored type."""
-    from cadenza.functions.columns import coerce_feature
-
     dtype = docs.schema["features"].dataType
     return with_oid(docs).select("oid", coerce_feature("features", dtype).alias("vector"))
