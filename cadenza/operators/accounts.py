@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import join_splitting_hot
+
 
 def signup_decisions(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Insert-if-absent by exact username: ``signup_id, username, accepted, reason``.
@@ -65,7 +67,8 @@ def audit_login_attempts(attempts: DataFrame, users: DataFrame) -> DataFrame:
                 .groupBy("username", "password_digest").agg(F.min("user_oid").alias("user_oid")))
     # Rows logged twice are identical, so a distinct over the used columns removes them.
     distinct = attempts.select("attempt_id", "username", "password_digest", "attempted_at").distinct()
-    return (distinct.join(accounts, ["username", "password_digest"], "left")
+    # A few accounts draw most attempts: their keys are joined apart against a broadcast.
+    return (join_splitting_hot(distinct, accounts, ["username", "password_digest"], "left")
             .select("attempt_id", "username", "attempted_at",
                     F.col("user_oid").isNotNull().alias("success"), "user_oid"))
 

@@ -132,7 +132,9 @@ def test_hot_seed_split_gives_the_same_answers(spark, sf001):
     # a third of the requests name one seed
     hot = base.withColumn("music_file", F.when(F.col("request_id") % 3 == 0, F.lit(name))
                           .otherwise(F.col("music_file")))
-    assert R.hot_names(hot) and name in R.hot_names(hot)
+    from cadenza.operators.joins import hot_keys
+
+    assert (name,) in hot_keys(hot.select("music_file"), ["music_file"])
     split = sorted(map(tuple, R.recommend_for_requests(hot, a).collect()), key=str)
     plain = sorted(map(tuple, R.recommend_for_requests(hot, a, split_hot=False).collect()), key=str)
     assert split == plain
