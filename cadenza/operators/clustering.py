@@ -78,6 +78,7 @@ def fit_scaler(points: DataFrame, features_col: str = "features"):
 
 
 def bounds_of(model) -> Bounds:
+    """The per-position bounds of a fitted MLlib ``MinMaxScalerModel``."""
     return Bounds(model.originalMin.toArray().astype(np.float64),
                   model.originalMax.toArray().astype(np.float64))
 
@@ -220,6 +221,8 @@ def _cluster_sums(points: DataFrame, centers: np.ndarray | None, vec_col: str,
 
 @dataclass
 class ClusterStats:
+    """Per-cluster count, vector sum and sum of squared norms, and the assignment fingerprint."""
+
     clusters: np.ndarray  # cluster numbers present
     n: np.ndarray
     total: np.ndarray  # (len(clusters), dim)
@@ -245,6 +248,8 @@ def point_keys(points: DataFrame, id_col: str, out_col: str = "_key") -> DataFra
 
 @dataclass
 class LloydResult:
+    """Centres after Lloyd rounds, the rounds taken and whether the assignment settled."""
+
     centers: np.ndarray
     rounds: int
     converged: bool
@@ -367,12 +372,14 @@ def drop_empty(res: LloydResult) -> tuple[np.ndarray, ClusterStats]:
 
 
 def centers_frame(spark: SparkSession, centers: np.ndarray, sizes: dict[int, int] | None = None) -> DataFrame:
+    """Centres as a ``cluster, center, size`` table (k rows)."""
     rows = [(int(i), [float(v) for v in c], int(sizes.get(i, 0)) if sizes is not None else None)
             for i, c in enumerate(centers)]
     return spark.createDataFrame(rows, "cluster int, center array<double>, size long")
 
 
 def centers_from_frame(centers: DataFrame) -> np.ndarray:
+    """Centres read back from a ``cluster, center`` table, in cluster order."""
     rows = sorted(centers.select("cluster", "center").collect(), key=lambda r: r["cluster"])
     return np.array([r["center"] for r in rows], dtype=np.float64)
 

@@ -45,6 +45,7 @@ def predict_genre(centroids: DataFrame, docs: DataFrame, keep: list[str]) -> Dat
 
 
 def genre_accuracy(centroids: DataFrame, test: DataFrame) -> float | None:
+    """Share of held-out documents whose predicted genre is their genre."""
     if test.isEmpty():
         return None
     pred = predict_genre(centroids, test, ["oid", "genre"])
@@ -52,6 +53,7 @@ def genre_accuracy(centroids: DataFrame, test: DataFrame) -> float | None:
 
 
 def majority_share(train: DataFrame) -> float | None:
+    """Share of the most common genre among training documents."""
     counts = train.groupBy("genre").count()
     return counts.agg((F.max("count") / F.sum("count")).alias("s")).first()["s"]
 
@@ -71,4 +73,5 @@ def fit_rating_forest(data: DataFrame, num_trees: int = 20, max_depth: int = 5,
 
 
 def predict_rating_forest(model, data: DataFrame) -> DataFrame:
+    """``prediction`` for each row of ``data`` (which needs ``scaled``)."""
     return model.transform(data.withColumn("_vec", array_to_vector("scaled"))).drop("_vec")

@@ -30,6 +30,7 @@ def rating_problem() -> Column:
 
 
 def is_valid_rating() -> Column:
+    """A user is given and the rating is a number from 1 to 5."""
     r = F.col("rating")
     return (F.col("user_oid").isNotNull() & r.isNotNull() & ~F.isnan(r)
             & (r >= RATING_MIN) & (r <= RATING_MAX))

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class RatingModel:
+    """Where a fitted rating model and its tables are stored, with the training mean."""
+
     folder: str
     train_mean: float
     n_train: int

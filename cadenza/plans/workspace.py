@@ -31,6 +31,7 @@ def once(spark: SparkSession, key: tuple, build: Callable[[], Any]) -> Any:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for one run's outputs below the shared checkpoint folder."""
     return new_run_folder(spark, label)
 
 

@@ -84,10 +84,12 @@ def ingest_audio(files: DataFrame, out_dir: str, checkpoint: str, root: str,
 
 
 def ingested_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every matrix the ingestion stream has written."""
     return spark.read.parquet(f"{out_dir}/features").drop("batch_id")
 
 
 def ingestion_failures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every file the ingestion stream could not decode, with its error."""
     return spark.read.parquet(f"{out_dir}/failures").drop("batch_id")
 
 
@@ -140,6 +142,7 @@ def hourly_track_ratings(events: DataFrame, out_dir: str, checkpoint: str, laten
 
 
 def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly table: newest row per (track, window)."""
     return newest_per_key(spark.read.parquet(out_dir), ["track_id", "window_start"])
 
 
