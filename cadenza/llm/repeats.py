@@ -29,7 +29,7 @@ from cadenza.session import new_run_folder, ship_package
 # Passages under one key that a single task still compares; about 5 MB of text.
 HOT_PASSAGES = 20_000
 # Bytes of passages searched at a time within a task.
-CHUNK_BYTES = 8 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
 # Stands for a missing document id, so that joins keep such rows.
 NO_ID = -(2**63)
 

@@ -149,7 +149,7 @@ def key_chunks(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterat
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                size: int = 2 * 1024 * 1024) -> Iterator[pa.RecordBatch]:
+                size: int = 512 * 1024) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``size`` bytes of text, so that work arrays stay small.
 
     A text is never cut; one longer than ``size`` is a slice of its own.
