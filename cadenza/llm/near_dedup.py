@@ -9,11 +9,12 @@ coordinate by hash, and the earliest dart per coordinate stays. Two documents
 agree in a coordinate with a probability equal to their weighted Jaccard
 similarity.
 
-Documents that agree in a whole band share a bucket. Comparing all pairs of a
-bucket would cost the square of its size, so each member is compared with one
-leader, by their actual shingles. Members that fail are compared among
-themselves in the next round. Bands choose leaders by different orders, so a
-document meets several others of its group. Linked documents form a class.
+Equal texts are reduced to one first. Documents that agree in a whole band
+share a bucket, where each is compared with one leader by their actual
+shingles. This settles groups of any size at one comparison per member. Bands
+choose leaders by different orders, so a document meets several others of its
+group. Members unlike their leader are then compared with each other, within
+blocks of bounded size. Linked documents form a class.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 28, 6
 # Different orders in which buckets choose their leaders.
 ORDERS = 3
+# Members unlike their leader that are compared at once. A larger bucket is divided by the next
+# band, so that its pairs need to agree in two bands that follow each other.
+BLOCK_ROWS = 512
 SIGNATURE = BANDS * ROWS
 
 
@@ -145,35 +149,73 @@ def shingle_table(documents: DataFrame) -> DataFrame:
 
 
 def similar_rows(table: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between rows of ``shingle_table`` that are similar, found through bucket leaders."""
-    buckets = table.select("row", "content", F.posexplode("bands").alias("band", "code"))
-    lone = F.count(F.lit(1)) > 1
-    shared = buckets.groupBy("band", "code").agg(lone.alias("some")).filter("some").drop("some")
-    buckets = _stored(buckets.join(shared, ["band", "code"]), "buckets")
+    """Links ``a``, ``b`` between similar rows of ``shingle_table``, enough to connect every class."""
+    same = table.groupBy("content").agg(F.min("row").alias("a"), F.count(F.lit(1)).alias("n"))
+    copies = table.select("row", "content").join(same.filter("n > 1"), "content").filter("row <> a").select("a", F.col("row").alias("b"))
+    firsts = same.select(F.col("a").alias("row"))
+
+    bands = table.select("row", F.posexplode("bands").alias("band", "code"))
+    shared = bands.groupBy("band", "code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    buckets = _stored(bands.join(shared, ["band", "code"]).join(firsts, "row"), "buckets")
+    order = F.xxhash64("row", F.col("band") % ORDERS)
+    leaders = buckets.groupBy("band", "code").agg(F.min_by("row", order).alias("leader"))
+    met = buckets.join(leaders, ["band", "code"]).filter("row <> leader")
+    sets = table.select("row", "shingles")
+    both = F.size(F.array_intersect("shingles", "others"))
+    compared = _stored(
+        met.select("leader", "row").distinct().join(sets, "row")
+        .join(sets.select(F.col("row").alias("leader"), F.col("shingles").alias("others")), "leader")
+        .select("leader", "row", F.size("shingles").alias("n"), F.size("others").alias("m"), both.alias("both"))
+        .select("leader", "row", (F.col("both") >= SIMILARITY * (F.col("n") + F.col("m") - F.col("both"))).alias("similar")), "compared")
+    led = compared.filter("similar").select(F.col("leader").alias("a"), F.col("row").alias("b"))
+
+    rest = met.join(compared.filter("not similar"), ["leader", "row"]).select("band", "code", "row")
+    sizes = rest.groupBy("band", "code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    following = F.get("bands", ((F.col("band") + 1) % BANDS).cast("int"))
+    block = F.xxhash64("band", "code", F.when(F.col("n") > BLOCK_ROWS, following))
+    blocks = (rest.join(sizes, ["band", "code"]).join(table.select("row", "bands", "shingles"), "row")
+              .select(block.alias("block"), "row", "shingles"))
+    among = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links_in_blocks, "a long, b long")
+    return copies.unionByName(led).unionByName(among).distinct()
+
+
+def _links_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all sets of a block, and link those that are similar and not yet connected."""
+    for chunk in sq.key_chunks(batches, "block", 4 * 1024 * 1024):
+        keys, rows = chunk["block"].to_numpy(), chunk["row"].to_numpy()
+        lists = chunk["shingles"].combine_chunks()
+        sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+        links: list[tuple[int, int]] = []
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            for at in range(begin, end, BLOCK_ROWS):
+                links += _similar_sets(values, ends, rows, np.arange(at, min(at + BLOCK_ROWS, end)))
+        if links:
+            a, b = np.array(links).T
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+
+def _similar_sets(values: np.ndarray, ends: np.ndarray, rows: np.ndarray, members: np.ndarray) -> list[tuple[int, int]]:
+    sizes = ends[members + 1] - ends[members]
+    if len(members) < 2:
+        return []
+    codes, column = np.unique(values[ends[members[0]]:ends[members[-1] + 1]], return_inverse=True)
+    owner = np.repeat(np.arange(len(members)), sizes)
+    both = np.zeros((len(members), len(members)), np.float32)
+    for first in range(0, len(codes), 8192):
+        part = (column >= first) & (column < first + 8192)
+        held = np.zeros((len(members), 8192), np.float32)
+        held[owner[part], column[part] - first] = 1
+        both += held @ held.T
+    similar = both >= SIMILARITY * (sizes[:, None] + sizes[None, :] - both) - 1e-3
+    group = np.arange(len(members))
     links = []
-    while True:
-        order = F.xxhash64("row", F.col("band") % ORDERS)
-        leaders = buckets.groupBy("band", "code").agg(F.min(F.struct(order, "row", "content")).alias("lead"))
-        met = (buckets.join(leaders, ["band", "code"]).filter("row <> lead.row")
-               .select("band", "code", "row", "content", F.col("lead.row").alias("leader"), F.col("lead.content").alias("own")))
-        pairs = met.filter("content <> own").select("leader", "row").distinct()
-        sets = table.select("row", "shingles")
-        compared = (pairs.join(sets, "row")
-                    .join(sets.select(F.col("row").alias("leader"), F.col("shingles").alias("others")), "leader")
-                    .withColumn("both", F.size(F.array_intersect("shingles", "others")))
-                    .select("leader", "row", (F.col("both") >= SIMILARITY * (
-                        F.size("shingles") + F.size("others") - F.col("both"))).alias("similar")))
-        compared = _stored(compared, "compared")
-        links += [met.filter("content = own").select(F.col("leader").alias("a"), F.col("row").alias("b")),
-                  compared.filter("similar").select(F.col("leader").alias("a"), F.col("row").alias("b"))]
-        failed = met.join(compared.filter("not similar"), ["leader", "row"]).select("band", "code", "row", "content")
-        buckets = _stored(failed, "buckets")
-        if buckets.isEmpty():
-            break
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+    for i, j in np.argwhere(np.triu(similar, 1)):
+        if group[i] != group[j]:
+            group[group == group[j]] = group[i]
+            links.append((rows[members[i]], rows[members[j]]))
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:

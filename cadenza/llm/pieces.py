@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import heapq
+import itertools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -30,7 +31,9 @@ from cadenza.sources.tables import read_table
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words a worker remembers; beyond it the memory is emptied, which only costs time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+SHORT_WORD = 64
+NEVER = float("inf")
 
 
 class PairMergeEncoder:
@@ -46,20 +49,49 @@ class PairMergeEncoder:
         self.ids = {self.library.id_to_piece(i): i for i in plain}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces with a space mark after other characters are not supported")
-        self.score = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
+        self.cost = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
         self.byte_id = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Piece ids of one word whose spaces are already space marks."""
-        score = self.score
+        parts = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
+        out: list[int] = []
+        for part in parts:
+            known = self.ids.get(part)
+            if known is not None:
+                out.append(known)
+            else:
+                out.extend([self.byte_id[b] for b in part.encode()])
+        return out
+
+    def _merge_short(self, word: str) -> list[str]:
+        """The agenda is a list with the cost of each adjacent pair; scanning it beats a heap for most words."""
+        cost, parts = self.cost, list(word)
+        agenda = [cost.get(word[i:i + 2], NEVER) for i in range(len(word) - 1)]
+        while agenda:
+            best = min(agenda)
+            if best == NEVER:
+                break
+            i = agenda.index(best)
+            parts[i] += parts.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = cost.get(parts[i - 1] + parts[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = cost.get(parts[i] + parts[i + 1], NEVER)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The agenda is a heap of pairs; a pair whose parts have merged since is passed over."""
+        cost = self.cost
         parts: list[str | None] = list(word)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         agenda = []
         for i in range(len(parts) - 1):
             pair = word[i:i + 2]
-            if pair in score:
-                agenda.append((-score[pair], i, pair))
+            if pair in cost:
+                agenda.append((cost[pair], i, pair))
         heapq.heapify(agenda)
         while agenda:
             _, left, pair = heapq.heappop(agenda)
@@ -71,22 +103,17 @@ class PairMergeEncoder:
             if after[right] < len(parts):
                 before[after[right]] = left
                 joined = pair + parts[after[right]]
-                if joined in score:
-                    heapq.heappush(agenda, (-score[joined], left, joined))
+                if joined in cost:
+                    heapq.heappush(agenda, (cost[joined], left, joined))
             if before[left] >= 0:
                 joined = parts[before[left]] + pair
-                if joined in score:
-                    heapq.heappush(agenda, (-score[joined], before[left], joined))
-        out: list[int] = []
-        for part in parts:
-            if part is not None:
-                known = self.ids.get(part)
-                out.extend([known] if known is not None else [self.byte_id[b] for b in part.encode()])
-        return out
+                if joined in cost:
+                    heapq.heappush(agenda, (cost[joined], before[left], joined))
+        return [part for part in parts if part is not None]
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not met before, and check them against the library."""
-        new = [w for w in words if w not in self.known]
+        new = list(words.difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
             new = list(words)
@@ -101,10 +128,9 @@ class PairMergeEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers, between the begin and end ids."""
         words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        self.learn({w for text in words for w in text})
+        self.learn(set(itertools.chain.from_iterable(words)))
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        known = self.known
-        return [b"".join([begin, *[known[w] for w in text], end]) for text in words]
+        return [b"".join([begin, *map(self.known.__getitem__, text), end]) for text in words]
 
     def decode(self, encoded: list[bytes]) -> list[str]:
         """The texts that the library reads from the ids."""
