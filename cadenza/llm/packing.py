@@ -39,18 +39,19 @@ def _tokenizer(path: str):
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    markers = {token["content"]: token["id"] for token in content["added_tokens"]}
     # The file spells bytes as printable characters: those that print stand for themselves.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in vocabulary.items() if not piece.startswith("<|")}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in content["model"]["vocab"].items() if piece not in markers}
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=markers)
 
 
 def encode(tokenizer, text: str) -> bytes:
-    """Ids of a text as little-endian 32-bit integers; markers inside it are ordinary text."""
-    return tokenizer.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+    """Ids of a text as little-endian 32-bit integers; a marker such as ``<|endoftext|>`` has an id of its own."""
+    return tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:

@@ -92,19 +92,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example on HDFS or object storage) before running jobs")
-    root = tempfile.mkdtemp(prefix="cadenza-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder that no other run uses, below the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 _shipped: set[str] = set()
