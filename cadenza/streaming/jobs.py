@@ -3,14 +3,13 @@
 Every job takes a streaming DataFrame (files landing in a folder, read with
 ``readStream``), writes to an output folder and keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off: the file
-source remembers which files it has read, and state (current ratings, open
-windows, seen ids) lives in the checkpointed state store.
-
-Outputs are exactly-once. Appends go through the file sink, whose commit log
-ignores a replayed batch. Upserts go through ``foreachBatch``, which writes
-the rows changed by batch ``N`` into ``batch_id=N`` with overwrite, so a
-replay of the same batch rewrites the same folder; readers take the newest
-row per key.
+source remembers which files it has read, and open windows live in the
+checkpointed state store.
+
+Outputs are exactly-once. ``foreachBatch`` writes the rows of batch ``N`` into
+``batch_id=N`` with overwrite, so a replay of the same batch rewrites the same
+folder; readers settle what several batches say about one key. Current ratings
+and audited logins need no state for that, so no row is ever too late for them.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
+from cadenza.operators import accounts as A
 from cadenza.operators import audio as AU
 from cadenza.operators import recommend as R
 from cadenza.operators.ratings import is_valid_rating, latest_per_pair
@@ -96,39 +96,34 @@ def ingestion_failures(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- ratings
 
 
-def latest_ratings(events: DataFrame, out_dir: str, checkpoint: str, dedup_delay: str = "8 days",
+def latest_ratings(events: DataFrame, out_dir: str, checkpoint: str,
                    available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Keep the current rating per (user, track) from a stream of rating events.
 
-    Re-sent copies are dropped by ``rating_id`` while they are within
-    ``dedup_delay`` of the newest event time; the per-pair maximum of
-    ``(rated_at, rating_id)`` then makes late or repeated events harmless.
-    Pairs whose current rating changed in a batch are written under that
-    batch's id.
+    Each batch is reduced to its latest row per pair, and ``current_ratings``
+    takes the latest of all batches. A maximum ignores order and copies, so
+    events may arrive late by any time or repeatedly.
     """
-    valid = (events.filter(is_valid_rating())
-             .withWatermark("rated_at", dedup_delay)
-             .dropDuplicatesWithinWatermark(["rating_id"]))
-    current = latest_per_pair(valid)
-    writer = (current.writeStream.outputMode("update").foreachBatch(_versioned_writer(out_dir))
-              .option("checkpointLocation", checkpoint))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _versioned_writer(out_dir)(latest_per_pair(batch), batch_id)
+
+    writer = events.filter(is_valid_rating()).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, wait)
 
 
 def current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current-ratings table: newest row per (user, track)."""
-    return newest_per_key(spark.read.parquet(out_dir), ["user_oid", "track_id"])
+    """The current-ratings table: the latest row per (user, track) of all batches."""
+    return latest_per_pair(spark.read.parquet(out_dir))
 
 
 def hourly_track_ratings(events: DataFrame, out_dir: str, checkpoint: str, lateness: str = "8 days",
-                         output_mode: str = "update", available_now: bool = True,
-                         wait: bool = True) -> StreamingQuery:
+                         available_now: bool = True, wait: bool = True) -> list[StreamingQuery]:
     """Count and mean rating per track and hour of ``rated_at``.
 
     Events up to ``lateness`` behind the newest event time are counted in
-    their window; a window's state is dropped once the watermark passes its
-    end. ``output_mode="append"`` emits each window once, when it is final;
-    ``"update"`` also emits windows still open, newest row per window winning.
+    their window. A first query emits each window once, when it can no longer
+    change, to ``final``. A second one keeps the present values of windows in
+    ``open``. Each has its own progress below ``checkpoint``.
     """
     valid = (events.filter(is_valid_rating())
              .withWatermark("rated_at", lateness)
@@ -136,38 +131,38 @@ def hourly_track_ratings(events: DataFrame, out_dir: str, checkpoint: str, laten
     agg = (valid.groupBy(F.window("rated_at", "1 hour").alias("w"), "track_id")
            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
            .select("track_id", F.col("w.start").alias("window_start"), "n_ratings", "mean_rating"))
-    writer = (agg.writeStream.outputMode(output_mode).foreachBatch(_versioned_writer(out_dir))
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, wait)
+    return [_start(agg.writeStream.outputMode(mode).foreachBatch(_versioned_writer(f"{out_dir}/{part}"))
+                   .option("checkpointLocation", f"{checkpoint}/{part}"), available_now, wait)
+            for part, mode in (("final", "append"), ("open", "update"))]
 
 
 def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The hourly table: newest row per (track, window)."""
-    return newest_per_key(spark.read.parquet(out_dir), ["track_id", "window_start"])
+    """The hourly table: all final windows, and the newest values of those still open."""
+    key = ["track_id", "window_start"]
+    final = spark.read.parquet(f"{out_dir}/final").drop("batch_id")
+    still_open = spark.read.parquet(f"{out_dir}/open").join(final, key, "left_anti")
+    return final.unionByName(newest_per_key(still_open, key))
 
 
 # --------------------------------------------------------------------------- logins and requests
 
 
 def login_audit(attempts: DataFrame, users: DataFrame, out_dir: str, checkpoint: str,
-                dedup_delay: str = "1 day", available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Label attempts as they are logged; a row logged twice is dropped.
+                available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Label attempts as they are logged, however late they arrive.
 
-    ``users`` is a static table; it is reduced to one row per (username,
-    digest) with the smallest account id before the stream-static join.
+    ``users`` is a static table. A row logged twice may stand in two batches;
+    ``audited_logins`` returns it once.
     """
-    accounts = (users.filter(F.col("username").isNotNull() & F.col("password_digest").isNotNull())
-                .groupBy("username", "password_digest").agg(F.min("user_oid").alias("user_oid")))
-    # Written once so that micro-batches join a stored table instead of re-aggregating the registry.
-    accounts = write_table(accounts, f"{new_run_folder(attempts.sparkSession, 'login-accounts')}/accounts")
-    distinct = (attempts.withWatermark("attempted_at", dedup_delay)
-                .dropDuplicatesWithinWatermark(["attempt_id"]))
-    labelled = (distinct.join(accounts, ["username", "password_digest"], "left")
-                .select("attempt_id", "username", "attempted_at",
-                        F.col("user_oid").isNotNull().alias("success"), "user_oid"))
-    writer = (labelled.writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, wait)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _versioned_writer(out_dir)(A.audit_login_attempts(batch, users), batch_id)
+
+    return _start(attempts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, wait)
+
+
+def audited_logins(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every attempt the login audit has labelled, once."""
+    return newest_per_key(spark.read.parquet(out_dir), ["attempt_id"])
 
 
 def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, checkpoint: str,
@@ -175,15 +170,20 @@ def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, c
     """Answer requests as they arrive from the stored cluster assignments.
 
     The per-name seed table and the per-cluster lists (``n`` rows per
-    cluster) are built once from the assignments and stored; each request
-    is joined to them and appended to the results through the file sink, so
-    no request is answered twice.
+    cluster) are built once from the assignments and stored; the requests of
+    each batch are joined to them, those for popular seeds apart.
     """
     lookup = new_run_folder(requests.sparkSession, "request-lookup")
     seeds = write_table(R.seed_clusters(assignments), f"{lookup}/seeds")
     lists = write_table(R.cluster_name_lists(assignments, n), f"{lookup}/lists")
-    answers = R.recommend_for_requests(requests.select("request_id", "music_file"), None, n,
-                                       seeds=seeds, lists=lists, split_hot=False)
-    writer = (answers.writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, wait)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        answers = R.recommend_for_requests(batch, None, n, seeds=seeds, lists=lists)
+        _versioned_writer(out_dir)(answers, batch_id)
+
+    return _start(requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, wait)
+
+
+def answered_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every answer the stream has written."""
+    return spark.read.parquet(out_dir).drop("batch_id")
