@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.joins import join_splitting_hot
+from cadenza.sources.tables import stored
 
 
 def signup_decisions(signups: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,9 +50,9 @@ def register_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame, D
     """Decisions per form and the registry with accepted accounts appended.
 
     Existing registry rows are returned unchanged, even where they already
-    repeat a name.
+    repeat a name. The forms are decided once and stored.
     """
-    decisions = signup_decisions(signups, users)
+    decisions = stored(signup_decisions(signups, users), "signup-decisions")
     registry = users.select("user_oid", "username", "password_digest", "created_at") \
         .unionByName(new_accounts(decisions))
     return decisions.select("signup_id", "username", "accepted", "reason"), registry
@@ -66,7 +67,8 @@ def audit_login_attempts(attempts: DataFrame, users: DataFrame) -> DataFrame:
     accounts = (users.filter(F.col("username").isNotNull() & F.col("password_digest").isNotNull())
                 .groupBy("username", "password_digest").agg(F.min("user_oid").alias("user_oid")))
     # Rows logged twice are identical, so a distinct over the used columns removes them.
-    distinct = attempts.select("attempt_id", "username", "password_digest", "attempted_at").distinct()
+    # They are stored because the join below reads them several times.
+    distinct = stored(attempts.select("attempt_id", "username", "password_digest", "attempted_at").distinct(), "attempts")
     # A few accounts draw most attempts: their keys are joined apart against a broadcast.
     return (join_splitting_hot(distinct, accounts, ["username", "password_digest"], "left")
             .select("attempt_id", "username", "attempted_at",

@@ -13,10 +13,8 @@ def register_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every sign-up form and write the registry with new accounts appended."""
     users = read_table(spark, data_dir, "app_users")
     decisions, registry = A.register_signups(read_table(spark, data_dir, "signup_forms"), users)
-    folder = run_folder(spark, "accounts")
-    decided = write_table(decisions, f"{folder}/signup_decisions")
-    write_table(registry, f"{folder}/app_users")
-    return decided
+    write_table(registry, f"{run_folder(spark, 'accounts')}/app_users")
+    return decisions
 
 
 def audit_login_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

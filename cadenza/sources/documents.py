@@ -42,10 +42,13 @@ def write_features(docs: DataFrame, path: str, fmt: str = "parquet", mode: str =
     """Append documents to a store location; existing records are never overwritten.
 
     JSON keeps NaN and infinite values as the tokens ``NaN`` and
-    ``Infinity``, which Spark's JSON reader accepts back.
+    ``Infinity``, which Spark's JSON reader accepts back, and timestamps with
+    their microseconds.
     """
     if mode not in ("append", "error", "errorifexists", "ignore"):
         raise ValueError("the feature store is append-only; use mode='append'")
+    if fmt == "json":
+        options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"} | options
     docs.write.format(fmt).mode(mode).options(**options).save(path)
 
 

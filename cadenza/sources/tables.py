@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadenza.session import new_run_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a data folder."""
@@ -20,6 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to a new shared folder and read it back, which ends its lineage."""
+    path = f"{new_run_folder(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def id_table(spark: SparkSession, ids: list, name: str, data_type: str = "int") -> DataFrame:
     """A one-column relation of the given ids, with an explicit type.
 
