@@ -4,7 +4,7 @@ Fitting uses MLlib (``MinMaxScaler``, ``KMeans``), whose aggregations
 combine partial results on the executors and bring only model-sized data
 (``dim`` or ``k * dim`` values) to the driver. Applying a fitted model, and
 the fixed-start Lloyd rounds used for reproducible clusterings, run as
-``mapInArrow`` tasks that take the model in their closure and do the
+``mapInArrow`` tasks that read the model from a broadcast variable and do the
 arithmetic in NumPy on whole Arrow batches.
 """
 
@@ -28,13 +28,9 @@ from cadenza.session import ship_package
 
 log = logging.getLogger(__name__)
 
-# Largest k * dim a task closure may carry (doubles): k=64 centres of 25,822 values.
-MAX_MODEL_VALUES = 64 * 32768
 
-
-def _check_model_size(values: int) -> None:
-    if values > MAX_MODEL_VALUES:
-        raise ValueError(f"model of {values} values is too large to ship with each task")
+class NoValidVectors(ValueError):
+    """There is no usable feature vector to fit on."""
 
 
 # --------------------------------------------------------------------------- scaling
@@ -69,10 +65,10 @@ class Bounds:
 def fit_scaler(points: DataFrame, features_col: str = "features"):
     """Fit MLlib's ``MinMaxScaler`` on an array column; returns the model.
 
-    Raises ``ValueError`` when there is no row to fit.
+    Raises ``NoValidVectors`` when there is no row to fit.
     """
     if points.select(features_col).isEmpty():
-        raise ValueError("no valid feature vector to fit the scaler on")
+        raise NoValidVectors("no valid feature vector to fit the scaler on")
     vec = points.select(array_to_vector(F.col(features_col)).alias("_vec"))
     return MinMaxScaler(inputCol="_vec", outputCol="_scaled").fit(vec)
 
@@ -90,14 +86,13 @@ def scale_rows(points: DataFrame, bounds: Bounds, features_col: str = "features"
     Values outside the bounds are not clipped. Exact division keeps every
     training value inside [0, 1].
     """
-    _check_model_size(2 * bounds.dim)
     keep = [c for c in (keep if keep is not None else points.columns) if c != features_col]
-    mins, rng = bounds.mins, bounds.maxs - bounds.mins
-    const = rng == 0
-    safe = np.where(const, 1.0, rng)
+    rng = bounds.maxs - bounds.mins
     dim = bounds.dim
+    model = points.sparkSession.sparkContext.broadcast((bounds.mins, np.where(rng == 0, 1.0, rng), rng == 0))
 
     def scale(batches):
+        mins, safe, const = model.value
         for b in batches:
             x = list_column_to_matrix(b.column(features_col), dim)
             s = (x - mins) / safe
@@ -135,13 +130,13 @@ def assign(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
 
     ``keep`` lists the columns carried through; it may include ``vec_col``.
     """
-    _check_model_size(centers.size)
     keep = list(keep if keep is not None else [c for c in points.columns if c != vec_col])
     dim = centers.shape[1]
+    model = points.sparkSession.sparkContext.broadcast(centers)
 
     def run(batches):
         for b in batches:
-            idx, dist = _nearest(list_column_to_matrix(b.column(vec_col), dim), centers)
+            idx, dist = _nearest(list_column_to_matrix(b.column(vec_col), dim), model.value)
             yield pa.RecordBatch.from_arrays(
                 [b.column(c) for c in keep] + [pa.array(idx, pa.int32()), pa.array(dist, pa.float64())],
                 names=keep + ["cluster", "distance"])
@@ -170,31 +165,22 @@ def predict_clusters(vectors: DataFrame, bounds: Bounds, centers: np.ndarray,
     return assign(pts, centers, vec_col="_pt", keep=keep)
 
 
-def _cluster_sums(points: DataFrame, centers: np.ndarray | None, vec_col: str,
-                  key_col: str | None = None, cluster_col: str | None = None) -> DataFrame:
+def _cluster_sums(points: DataFrame, centers: np.ndarray, vec_col: str, key_col: str) -> DataFrame:
     """Per-cluster count, vector sum and sum of squared norms, plus an
     order-independent signature of the assignment.
 
-    Either ``centers`` (assign on the fly) or ``cluster_col`` (use a stored
-    assignment) gives each point its cluster. Each task emits at most ``k``
-    partial rows; the final combine is a small aggregate.
+    Each batch gives at most ``k`` partial rows; the final combine is a small
+    aggregate.
     """
-    dim = None if centers is None else centers.shape[1]
-    if centers is not None:
-        _check_model_size(centers.size)
+    dim = centers.shape[1]
+    model = points.sparkSession.sparkContext.broadcast(centers)
 
     def run(batches):
         for b in batches:
             x = list_column_to_matrix(b.column(vec_col), dim)
-            if centers is not None:
-                idx, _ = _nearest(x, centers)
-            else:
-                idx = b.column(cluster_col).to_numpy(zero_copy_only=False).astype(np.int32)
-            if key_col is not None:
-                h = b.column(key_col).to_numpy(zero_copy_only=False).astype(np.int64)
-                mix = ((h ^ (idx.astype(np.int64) * 0x9E3779B1)) & 0xFFFFFFFF)
-            else:
-                mix = np.zeros(len(idx), dtype=np.int64)
+            idx, _ = _nearest(x, model.value)
+            h = b.column(key_col).to_numpy(zero_copy_only=False).astype(np.int64)
+            mix = ((h ^ (idx.astype(np.int64) * 0x9E3779B1)) & 0xFFFFFFFF)
             norms = np.einsum("ij,ij->i", x, x) if x.size else np.zeros(len(idx))
             cl, rows = [], []
             for c in np.unique(idx):
@@ -210,10 +196,9 @@ def _cluster_sums(points: DataFrame, centers: np.ndarray | None, vec_col: str,
                  pa.array([r[3] for r in rows], pa.float64())],
                 names=["cluster", "n", "sig", "total", "sq"])
 
-    cols = [vec_col] + ([key_col] if key_col else []) + ([cluster_col] if cluster_col else [])
     schema = "cluster int, n long, sig long, total array<double>, sq double"
     ship_package(points.sparkSession)
-    return (points.select(*cols).mapInArrow(run, schema)
+    return (points.select(vec_col, key_col).mapInArrow(run, schema)
             .groupBy("cluster")
             .agg(F.sum("n").alias("n"), F.sum("sig").alias("sig"), F.sum("sq").alias("sq"),
                  Summarizer.sum(array_to_vector("total")).alias("total")))
@@ -261,39 +246,40 @@ class LloydResult:
 
 
 def lloyd(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
-          key_col: str = "_key", max_rounds: int = 20) -> LloydResult:
+          key_col: str = "_key", max_rounds: int | None = 20) -> LloydResult:
     """Lloyd rounds from the given centres until no assignment changes.
 
     Each round is one pass: assign every point to its nearest centre (ties to
     the lower number) and sum the members of each cluster; an empty cluster
-    keeps its centre. The loop stops when the assignment fingerprint repeats
-    or after ``max_rounds`` rounds. ``points`` should be materialised first,
-    since every round reads it.
+    keeps its centre. The loop stops when an assignment repeats or after
+    ``max_rounds`` rounds; ``None`` sets no limit, and the rounds still end,
+    because each one lowers the cost. ``points`` should be materialised
+    first, since every round reads it.
     """
     centers = np.array(centers, dtype=np.float64, copy=True)
-    prev_sig = None
-    for r in range(1, max_rounds + 1):
-        st = _collect_stats(_cluster_sums(points, centers, vec_col, key_col=key_col))
-        if prev_sig is not None and st.sig == prev_sig:
-            return LloydResult(centers, r - 1, True, st)
-        prev_sig = st.sig
+    seen: set[int] = set()
+    while True:
+        st = _collect_stats(_cluster_sums(points, centers, vec_col, key_col))
+        if st.sig in seen or len(seen) == max_rounds:
+            return LloydResult(centers, len(seen), st.sig in seen, st)
+        seen.add(st.sig)
         for c, n, tot in zip(st.clusters, st.n, st.total):
             centers[c] = tot / n
-    st = _collect_stats(_cluster_sums(points, centers, vec_col, key_col=key_col))
-    return LloydResult(centers, max_rounds, st.sig == prev_sig, st)
 
 
 def lloyd_no_empty(points: DataFrame, centers: np.ndarray, vec_col: str = "scaled",
-                   key_col: str = "_key", max_rounds: int = 100) -> LloydResult:
-    """Lloyd rounds that refill a cluster left empty.
+                   key_col: str = "_key", max_rounds: int | None = None, k: int | None = None) -> LloydResult:
+    """Lloyd rounds to ``k`` clusters that refill a cluster left empty.
 
     An empty cluster's centre moves to the point farthest from its own
     centre (found with a top-m query, so only m vectors reach the driver) and
     the rounds continue, so all clusters stay populated unless there are
-    fewer distinct points than centres.
+    fewer distinct points than centres. Fewer than ``k`` starting centres
+    count as empty clusters.
     """
-    res = lloyd(points, centers, vec_col, key_col, max_rounds)
-    for _ in range(len(centers)):
+    missing = max(0, (k or 0) - len(centers))
+    res = lloyd(points, np.vstack([centers, np.repeat(centers[:1], missing, axis=0)]), vec_col, key_col, max_rounds)
+    while True:
         present = {int(c) for c in res.stats.clusters}
         empty = [c for c in range(len(res.centers)) if c not in present]
         if not empty:
@@ -329,7 +315,7 @@ STARTS = ("kmeans||", "bisecting")
 
 def kmeans_best_start(points: DataFrame, k: int, seed: int = 42, starts: tuple[str, ...] = STARTS,
                       max_iter: int = 20, tol: float = 1e-4, vec_col: str = "scaled",
-                      refine_rounds: int = 100, parallel: int = 2):
+                      refine_rounds: int | None = None, parallel: int = 2):
     """K-means from several starts, each refined to a fixed point; the lowest
     cost wins (ties to the earlier start).
 
@@ -350,7 +336,7 @@ def kmeans_best_start(points: DataFrame, k: int, seed: int = 42, starts: tuple[s
         else:
             raise ValueError(f"unknown start {kind!r}; use one of {STARTS}")
         res = lloyd_no_empty(points, np.array(model.clusterCenters(), dtype=np.float64),
-                             vec_col=vec_col, max_rounds=refine_rounds)
+                             vec_col=vec_col, max_rounds=refine_rounds, k=k)
         return stats_cost(res.stats), res, model
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(starts)))) as pool:
@@ -384,20 +370,6 @@ def centers_from_frame(centers: DataFrame) -> np.ndarray:
     return np.array([r["center"] for r in rows], dtype=np.float64)
 
 
-def silhouette_points(assigned: DataFrame, vec_col: str = "scaled", cluster_col: str = "cluster",
-                      keep: list[str] | None = None) -> tuple[DataFrame, int]:
-    """Squared-Euclidean silhouette of every point, and the number of clusters.
-
-    The mean squared distance from ``x`` to a cluster of ``N`` points ``y`` is
-    ``|x|^2 + sum|y|^2 / N - 2 x . sum(y) / N``; for its own cluster the sum
-    excludes ``x`` itself, which scales it by ``N / (N - 1)``. Only per-cluster
-    sums travel to the tasks, so there is no pairing of points. A point alone
-    in its cluster scores 0. With fewer than two clusters the score is null.
-    """
-    st = _collect_stats(_cluster_sums(assigned, None, vec_col, cluster_col=cluster_col))
-    return _silhouette_from_stats(assigned, st, vec_col, cluster_col, keep)
-
-
 def _silhouette_kernel(st: ClusterStats):
     """A function scoring the silhouette of a batch of points from cluster sums."""
     k = len(st.clusters)
@@ -429,12 +401,13 @@ def assign_with_silhouette(points: DataFrame, centers: np.ndarray, stats: Cluste
     ``stats`` must be the cluster sums of the assignment these centres give
     (as returned by ``lloyd``), so no separate statistics pass is needed.
     """
-    _check_model_size(centers.size + stats.total.size)
     keep = list(keep if keep is not None else [c for c in points.columns if c != vec_col])
     dim = centers.shape[1]
-    score = _silhouette_kernel(stats)
+    model = points.sparkSession.sparkContext.broadcast((centers, stats))
 
     def run(batches):
+        centers, stats = model.value
+        score = _silhouette_kernel(stats)
         for b in batches:
             x = list_column_to_matrix(b.column(vec_col), dim)
             idx, dist = _nearest(x, centers)
@@ -457,32 +430,3 @@ def silhouette_summary(scored: DataFrame, cluster_col: str = "cluster") -> DataF
     return (scored.rollup(cluster_col)
             .agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette"))
             .select(F.col(cluster_col).alias("cluster"), "n", "silhouette"))
-
-
-def _silhouette_from_stats(assigned: DataFrame, st: ClusterStats, vec_col: str, cluster_col: str,
-                           keep: list[str]) -> tuple[DataFrame, int]:
-    keep = [c for c in (keep if keep is not None else []) if c not in (vec_col, cluster_col)]
-    if st.total.size:
-        _check_model_size(st.total.size)
-    score = _silhouette_kernel(st)
-    dim = st.total.shape[1] if st.total.size else None
-
-    def run(batches):
-        for b in batches:
-            cl = b.column(cluster_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            sv = None if len(st.clusters) < 2 else score(list_column_to_matrix(b.column(vec_col), dim), cl)
-            s = pa.nulls(len(cl), pa.float64()) if sv is None else pa.array(sv, pa.float64())
-            yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [b.column(cluster_col), s],
-                                             names=keep + [cluster_col, "silhouette"])
-
-    schema = T.StructType([assigned.schema[c] for c in keep]
-                          + [assigned.schema[cluster_col], T.StructField("silhouette", T.DoubleType())])
-    ship_package(assigned.sparkSession)
-    return assigned.select(*keep, cluster_col, vec_col).mapInArrow(run, schema), len(st.clusters)
-
-
-def silhouette_by_cluster(assigned: DataFrame, vec_col: str = "scaled",
-                          cluster_col: str = "cluster") -> DataFrame:
-    """Mean silhouette per cluster and over all points (the row with null cluster)."""
-    pts, _ = silhouette_points(assigned, vec_col, cluster_col)
-    return silhouette_summary(pts, cluster_col)

@@ -8,12 +8,20 @@ and reused without the model object.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cadenza.operators.joins import join_splitting_hot
 from cadenza.operators.neighbors import top_k_neighbors
+from cadenza.sources.tables import stored
+
+# Ratings that one ALS block should hold; MLlib's default is ten blocks whatever the size.
+RATINGS_PER_BLOCK = 1_000_000
+MIN_BLOCKS = 10
 
 
 def attach_ids(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -22,14 +30,26 @@ def attach_ids(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
                                                            F.col("id").alias("user_id"))
     items = mapping.filter(F.col("kind") == "track").select(F.col("key").cast("long").alias("track_id"),
                                                             F.col("id").alias("item_id"))
-    return pairs.join(users, "user_oid").join(items, "track_id")
+    # A popular track may hold a tenth of all ratings.
+    return join_splitting_hot(pairs, items, ["track_id"], "inner").join(users, "user_oid")
+
+
+def als_blocks(train: DataFrame) -> int:
+    """Blocks for ALS: enough to keep the cluster's cores busy on a large table."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_BLOCKS, min(cores, train.count() // RATINGS_PER_BLOCK))
 
 
 def als_fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
-            seed: int = 42, nonnegative: bool = False) -> ALSModel:
-    """Explicit-feedback ALS on ``user_id, item_id, rating``; cold-start pairs are dropped at scoring."""
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
-              nonnegative=nonnegative, userCol="user_id", itemCol="item_id", ratingCol="rating",
+            seed: int = 42, nonnegative: bool = False, implicit: bool = False) -> ALSModel:
+    """ALS on ``user_id, item_id, rating``; cold-start pairs are dropped at scoring.
+
+    With ``implicit`` the ratings are numbers of interactions: a pair that has
+    any is preferred, with a confidence of one plus that number.
+    """
+    blocks = als_blocks(train)
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=implicit, alpha=1.0,
+              numUserBlocks=blocks, numItemBlocks=blocks, nonnegative=nonnegative, userCol="user_id", itemCol="item_id", ratingCol="rating",
               coldStartStrategy="drop")
     return als.fit(train.select("user_id", "item_id", "rating"))
 
@@ -58,7 +78,8 @@ def predict_pairs(pairs: DataFrame, factors: DataFrame) -> DataFrame:
                                                          F.col("factors").alias("_tf"))
     dot = F.aggregate(F.zip_with("_uf", "_tf", lambda a, b: a.cast("double") * b.cast("double")),
                       F.lit(0.0), lambda acc, x: acc + x)
-    return pairs.join(uf, "user_oid").join(tf, "track_id").withColumn("prediction", dot).drop("_uf", "_tf")
+    return (join_splitting_hot(pairs, tf, ["track_id"], "inner").join(uf, "user_oid")
+            .withColumn("prediction", dot).drop("_uf", "_tf"))
 
 
 def rating_mse(predictions: DataFrame, train_mean: float) -> DataFrame:
@@ -69,18 +90,26 @@ def rating_mse(predictions: DataFrame, train_mean: float) -> DataFrame:
         F.avg(F.pow(F.col("rating") - F.lit(train_mean), 2)).alias("baseline_mse"))
 
 
-def _unnest(recs: DataFrame, owner_col: str, owner_key: DataFrame, item_field: str,
-            item_key: DataFrame, out_owner: str, out_item: str) -> DataFrame:
-    """Flatten MLlib's nested lists to ranked rows with the original keys.
+def ranked_lists(recommend: Callable[[int], DataFrame], n: int, owner_col: str, owner_key: DataFrame,
+                 item_field: str, item_key: DataFrame, out_owner: str, out_item: str) -> DataFrame:
+    """The ``n`` best items of each owner as ranked rows with the original keys.
 
-    Ranks are re-derived from (score descending, key ascending) so equal
-    scores are ordered by key; lists are at most ``n`` long per owner.
+    ``recommend(size)`` gives MLlib's nested lists. Equal scores are ordered
+    by key, so the lists are fetched longer than ``n``, and longer again while
+    a tie with place ``n`` could reach beyond their end.
     """
+    size, lists = n + 10, F.col("recommendations")
+    while True:
+        recs = stored(recommend(size), "recommendation-lists")
+        open_tie = F.get(lists, F.lit(n - 1))["rating"] == F.get(lists, F.lit(size - 1))["rating"]
+        if recs.filter(open_tie).isEmpty():
+            break
+        size *= 2
     flat = recs.select(owner_col, F.explode("recommendations").alias("r")).select(
         owner_col, F.col(f"r.{item_field}").alias("_item"), F.col("r.rating").alias("score"))
     flat = flat.join(owner_key, owner_col).join(item_key, "_item")
     w = Window.partitionBy(out_owner).orderBy(F.col("score").desc(), F.col(out_item).asc())
-    return (flat.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (flat.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
             .select(out_owner, "rank", out_item, "score"))
 
 
@@ -96,9 +125,8 @@ def _track_keys(mapping: DataFrame, id_name: str = "item_id") -> DataFrame:
 
 def recommend_for_users(model: ALSModel, mapping: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` tracks per user: ``user_oid, rank, track_id, score``; rated tracks are kept."""
-    recs = model.recommendForAllUsers(n)
-    return _unnest(recs, "user_id", _user_keys(mapping), "item_id",
-                   _track_keys(mapping, "_item"), "user_oid", "track_id")
+    return ranked_lists(model.recommendForAllUsers, n, "user_id", _user_keys(mapping), "item_id",
+                        _track_keys(mapping, "_item"), "user_oid", "track_id")
 
 
 def recommendation_lists(model: ALSModel, mapping: DataFrame, n: int = 10) -> DataFrame:
@@ -120,17 +148,23 @@ def unnest_recommendations(lists: DataFrame) -> DataFrame:
 
 def recommend_for_items(model: ALSModel, mapping: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` users per track: ``track_id, rank, user_oid, score``."""
-    recs = model.recommendForAllItems(n)
     users = _user_keys(mapping).withColumnRenamed("user_id", "_item")
-    return _unnest(recs, "item_id", _track_keys(mapping), "user_id", users, "track_id", "user_oid")
+    return ranked_lists(model.recommendForAllItems, n, "item_id", _track_keys(mapping), "user_id", users, "track_id", "user_oid")
 
 
 def recommend_for_subset(model: ALSModel, mapping: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` tracks for the users in ``users`` (column ``user_oid``) only."""
     ids = _user_keys(mapping).join(users.select("user_oid").distinct(), "user_oid")
-    recs = model.recommendForUserSubset(ids.select("user_id"), n)
-    return _unnest(recs, "user_id", _user_keys(mapping), "item_id",
-                   _track_keys(mapping, "_item"), "user_oid", "track_id")
+    return ranked_lists(lambda size: model.recommendForUserSubset(ids.select("user_id"), size), n, "user_id",
+                        _user_keys(mapping), "item_id", _track_keys(mapping, "_item"), "user_oid", "track_id")
+
+
+def interactions(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How often each user chose each track: ``user_oid, filename, rating``; names outside the catalog are left out."""
+    names = catalog.select("filename").filter("filename <> ''").distinct()
+    counts = (requests.select("user_oid", F.col("music_file").alias("filename")).groupBy("user_oid", "filename")
+              .agg(F.count(F.lit(1)).cast("float").alias("rating")))
+    return counts.join(names, "filename", "left_semi").select("user_oid", "filename", "rating")
 
 
 def similar_by_factors(factors: DataFrame, kind: str, k: int = 5, queries: DataFrame | None = None,

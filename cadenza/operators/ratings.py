@@ -112,15 +112,13 @@ def top_rated_tracks(latest: DataFrame, n: int = 10, min_ratings: int = 20) -> D
 
 def user_rating_profile(events: DataFrame) -> DataFrame:
     """Per user: usable events, distinct tracks, mean current rating, first and last time."""
-    valid = valid_events(events)
-    activity = (valid.groupBy("user_oid")
-                .agg(F.count(F.lit(1)).alias("n_events"),
-                     F.count_distinct("track_id").alias("n_tracks"),
-                     F.min("rated_at").alias("first_at"),
-                     F.max("rated_at").alias("last_at")))
-    current = latest_ratings(events).groupBy("user_oid").agg(F.avg("rating").alias("mean_rating"))
-    return (activity.join(current, "user_oid")
-            .select("user_oid", "n_events", "n_tracks", "mean_rating", "first_at", "last_at"))
+    key = event_order_key("rated_at", "rating_id")
+    pairs = (valid_events(events).groupBy("user_oid", "track_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.max_by("rating", key).alias("current"),
+                  F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at")))
+    return pairs.groupBy("user_oid").agg(
+        F.sum("n").alias("n_events"), F.count(F.lit(1)).alias("n_tracks"), F.avg("current").alias("mean_rating"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
 def approx_distinct_raters(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -150,9 +148,8 @@ def stratified_sample(latest: DataFrame, fractions: dict[str, float] | None = No
                       default_fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Keep each row with its user's probability; users not in ``fractions`` are dropped.
 
-    With ``fractions=None`` every user gets ``default_fraction``. The
-    fractions table is broadcast: it is a driver-side dict, so its size is
-    already bounded by the caller's memory.
+    With ``fractions=None`` every user gets ``default_fraction``. Spark
+    chooses how to join the fractions, so they may cover every user.
     """
     u = _uniform(seed, "sample", "user_oid", "track_id")
     if fractions is None:
@@ -160,7 +157,7 @@ def stratified_sample(latest: DataFrame, fractions: dict[str, float] | None = No
     spark = latest.sparkSession
     table = spark.createDataFrame([(k, float(v)) for k, v in fractions.items()],
                                   "user_oid string, _fraction double")
-    return latest.join(F.broadcast(table), "user_oid").filter(u < F.col("_fraction")).drop("_fraction")
+    return latest.join(table, "user_oid").filter(u < F.col("_fraction")).drop("_fraction")
 
 
 def dense_ids(keys: DataFrame, key_col: str, num_partitions: int | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ import logging
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,8 +30,9 @@ from pyspark.sql.window import Window
 from cadenza.functions.columns import FEATURE_DIM, is_valid_vector
 from cadenza.operators import clustering as C
 from cadenza.operators import featurestore as FS
+from cadenza.operators.joins import join_splitting_hot
 from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
-from cadenza.sources.tables import read_table
+from cadenza.sources.tables import read_table, stored, table_path
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +55,13 @@ class ScaledStore:
     bounds: C.Bounds
     n_points: int
 
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "ScaledStore":
+        """A store that an earlier run wrote to ``folder``."""
+        store = ScaledStore(folder, C.Bounds.from_frame(spark.read.parquet(f"{folder}/scaler_stats")), 0)
+        store.n_points = store.scaled(spark).count()
+        return store
+
     def scaled(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/scaled")
 
@@ -72,6 +82,15 @@ class ClusteringRun:
     silhouette: float | None
     report: dict = field(default_factory=dict)
 
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "ClusteringRun":
+        """A clustering that an earlier run wrote to ``folder``, ready to answer requests."""
+        report = json.loads(spark.read.text(f"{folder}/report").first()[0])
+        return ClusteringRun(folder, ScaledStore.load(spark, report["scaled_folder"]),
+                             C.centers_from_frame(spark.read.parquet(f"{folder}/centers")),
+                             {int(c): n for c, n in report["clusters"].items()}, report["refine_rounds"],
+                             report["converged"], report["silhouette"], report)
+
     def assignments(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/assignments")
 
@@ -104,7 +123,7 @@ def check_documents(docs: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
 
 def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int = FEATURE_DIM,
                    k: int = 5, seed: int = 42, max_iter: int = 20, tol: float = 1e-4,
-                   refine_rounds: int = 100, store: ScaledStore | None = None,
+                   refine_rounds: int | None = None, store: ScaledStore | None = None,
                    starts: tuple[str, ...] = C.STARTS) -> ClusteringRun:
     """Profile, validate, scale, cluster, evaluate and store the feature store.
 
@@ -122,13 +141,13 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
                          F.count_if(F.col("reason").isNull()).alias("valid")).first()
     profile = [(i + 1, name, dtype, counts["rows"]) for i, (name, dtype) in enumerate(schema)]
     profile_df = spark.createDataFrame(profile, "position int, column_name string, data_type string, row_count long")
-    _, sizes_tbl, _ = run_concurrently(
+    run_concurrently(
         lambda: write_table(profile_df, f"{folder}/profile"),
         lambda: write_table(checked.groupBy("feature_size").agg(F.count(F.lit(1)).alias("n")),
                             f"{folder}/feature_sizes"),
         lambda: write_table(checked.filter(F.col("reason").isNotNull()), f"{folder}/quarantine"))
     if not counts["valid"]:
-        raise ValueError(f"no feature vector of exactly {dim} finite values; nothing to cluster")
+        raise C.NoValidVectors(f"no feature vector of exactly {dim} finite values; nothing to cluster")
 
     if store is None:
         store = fit_and_scale(spark, docs, folder, dim)
@@ -151,9 +170,8 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
     report = {
         "schema": schema,
         "row_count": int(counts["rows"]),
-        # The most common lengths; the whole histogram is the feature_sizes table.
-        "feature_sizes": {str(r["feature_size"]): r["n"]
-                          for r in sizes_tbl.orderBy(F.col("n").desc()).limit(20).collect()},
+        "feature_sizes_table": f"{folder}/feature_sizes",
+        "scaled_folder": store.folder,
         "valid_points": store.n_points,
         "clusters": {str(c): n for c, n in sizes.items()},
         "refine_rounds": res.rounds,
@@ -170,25 +188,23 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
 
 
 def scaled_store(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> ScaledStore:
-    """Scaler fitted on the data folder's feature store, computed once per session."""
-    def build():
-        docs = read_table(spark, data_dir, "track_features")
+    """Scaler fitted on the data folder's feature store, computed once; null without valid vectors."""
+    def build(folder: str) -> ScaledStore | None:
         try:
-            return fit_and_scale(spark, docs, run_folder(spark, "scaled"), dim)
-        except ValueError:
+            return fit_and_scale(spark, read_table(spark, data_dir, "track_features"), folder, dim)
+        except C.NoValidVectors:
             log.warning("no valid feature vector in %s", data_dir)
             return None
-    return once(spark, ("scaled", data_dir, dim), build)
+    return once(spark, "scaled", [table_path(data_dir, "track_features")], [dim], build, ScaledStore.load)
 
 
 def clustering(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM, k: int = 5,
                seed: int = 42) -> ClusteringRun:
-    """The stored clustering of the data folder, run once per session."""
-    def build():
-        store = scaled_store(spark, data_dir, dim)
-        return run_clustering(spark, read_table(spark, data_dir, "track_features"),
-                              run_folder(spark, "clustering"), dim, k, seed, store=store)
-    return once(spark, ("clustering", data_dir, dim, k, seed), build)
+    """The stored clustering of the data folder, run once for its present feature store."""
+    def build(folder: str) -> ClusteringRun:
+        return run_clustering(spark, read_table(spark, data_dir, "track_features"), folder, dim, k, seed,
+                              store=scaled_store(spark, data_dir, dim))
+    return once(spark, "clustering", [table_path(data_dir, "track_features")], [dim, k, seed], build, ClusteringRun.load)
 
 
 # --------------------------------------------------------------------------- queries
@@ -306,8 +322,33 @@ def predict_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = FS.first_per_filename(docs.join(names, "filename", "left_semi")).select("filename", "oid")
     seed_docs = docs.select("oid", "features").join(firsts, "oid")
     seeds = C.predict_clusters(seed_docs, run.store.bounds, run.centers, keep=["oid", "filename"])
-    return (requests.join(seeds, requests["music_file"] == seeds["filename"])
-            .select("request_id", "oid", "cluster"))
+    # Stored, as the join reads them twice and each row costs a wide vector.
+    seeds = stored(seeds.withColumnRenamed("filename", "music_file"), "seed-clusters")
+    return join_splitting_hot(requests, seeds, ["music_file"], "inner").select("request_id", "oid", "cluster")
+
+
+def cluster_drift(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-01 00:00:00") -> DataFrame:
+    """How far each centre moved since the documents before ``cutoff`` (UTC) were clustered alone.
+
+    Centres of both runs are means of the same scaled vectors, so distances
+    compare. ``stayed`` is the share of a cluster's documents that the later
+    run puts into the matched cluster. A large distance or a small share
+    says that stored recommendations are due for a new fit.
+    """
+    docs = read_table(spark, data_dir, "track_features")
+    before = F.unix_micros("extracted_at") < F.unix_micros(F.to_timestamp(F.lit(f"{cutoff}+00:00")))
+    later = clustering(spark, data_dir)
+    earlier = run_clustering(spark, docs.filter(before), run_folder(spark, "clustering-before"))
+    old = earlier.assignments(spark).select("oid", "cluster")
+    centres = (later.store.scaled(spark).select("oid", "scaled").join(old, "oid").groupBy("cluster")
+               .agg(Summarizer.mean(array_to_vector("scaled")).alias("mean"))
+               .select("cluster", vector_to_array("mean").alias("mean")))
+    matched = C.assign(centres.withColumnRenamed("cluster", "earlier"), later.centers, "mean").select(
+        F.col("earlier").alias("cluster"), F.col("cluster").alias("matched_cluster"), F.sqrt("distance").alias("distance"))
+    both = old.join(later.assignments(spark).select("oid", F.col("cluster").alias("now")), "oid")
+    moved = both.groupBy("cluster", "now").agg(F.count(F.lit(1)).alias("n"))
+    return (moved.join(matched, "cluster").groupBy("cluster", "matched_cluster", "distance")
+            .agg((F.sum(F.when(F.col("now") == F.col("matched_cluster"), F.col("n")).otherwise(0)) / F.sum("n")).alias("stayed")))
 
 
 def export_cluster_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,10 +1,9 @@
 """Rating queries and the collaborative-filtering job over a data folder.
 
-``rating_model`` runs once per session and input folder. It validates and
-deduplicates the rating events, keeps the current rating per (user, track),
-maps keys to dense 32-bit ids, splits pairs 80/20 by a hash of their keys,
-fits ALS on the training side and stores the mapping, split, factors, model
-and held-out predictions as tables below the checkpoint folder.
+``prepared_ratings`` validates and deduplicates the rating events, keeps the
+current rating per (user, track), maps keys to dense 32-bit ids and splits
+pairs 80/20 by a hash of their keys. ``rating_model`` fits ALS on the training
+side. Both run once for a state of the input table and store what they make.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import collaborative as CF
 from cadenza.operators import ratings as RT
+from cadenza.operators.joins import join_splitting_hot
 from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
-from cadenza.sources.tables import read_table
+from cadenza.sources.tables import read_table, stored, table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,12 @@ class RatingModel:
     train_mean: float
     n_train: int
 
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "RatingModel":
+        """A model that an earlier run wrote to ``folder``."""
+        stats = spark.read.parquet(f"{folder}/training").first()
+        return RatingModel(folder, stats["train_mean"], stats["n_train"])
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")
 
@@ -43,15 +49,26 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_ratings")
 
 
-def fit_rating_model(spark: SparkSession, events: DataFrame, folder: str, rank: int = 10,
-                     max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> RatingModel:
-    """Validate, keep current ratings, map ids, split, fit ALS and store it all."""
-    _, latest, mapping = run_concurrently(
+def prepare_ratings(events: DataFrame, folder: str, seed: int = 42) -> str:
+    """Write the quarantine, the split current ratings and the id mapping to ``folder``."""
+    run_concurrently(
         lambda: write_table(RT.validate_ratings(events).filter(~F.col("valid")), f"{folder}/quarantine"),
-        lambda: write_table(RT.latest_ratings(events), f"{folder}/latest"),
+        lambda: write_table(RT.train_test_split(RT.latest_ratings(events), 0.8, seed), f"{folder}/split"),
         lambda: write_table(RT.encode_ids(events), f"{folder}/mapping"))
-    split = write_table(RT.train_test_split(latest, 0.8, seed), f"{folder}/split")
-    train = CF.attach_ids(split.filter(F.col("side") == "train"), mapping)
+    return folder
+
+
+def prepared_ratings(spark: SparkSession, data_dir: str) -> str:
+    """The folder with the data folder's split ratings and id mapping, written once."""
+    return once(spark, "ratings", [table_path(data_dir, "track_ratings")], [],
+                lambda folder: prepare_ratings(_events(spark, data_dir), folder), lambda spark, folder: folder)
+
+
+def fit_rating_model(spark: SparkSession, prepared: str, folder: str, rank: int = 10,
+                     max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> RatingModel:
+    """Fit ALS on the training side of ``prepare_ratings`` and store model, factors and held-out predictions."""
+    split, mapping = (spark.read.parquet(f"{prepared}/{name}") for name in ("split", "mapping"))
+    train = stored(CF.attach_ids(split.filter(F.col("side") == "train"), mapping), "training-pairs")
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m")).first()
     if not stats["n"]:
         raise ValueError("no valid rating to train on")
@@ -60,14 +77,17 @@ def fit_rating_model(spark: SparkSession, events: DataFrame, folder: str, rank:
     factors = write_table(CF.factor_table(model, mapping), f"{folder}/factors")
     test = split.filter(F.col("side") == "test").select("user_oid", "track_id", "rating")
     write_table(CF.predict_pairs(test, factors), f"{folder}/predictions")
+    write_table(mapping, f"{folder}/mapping")
+    write_table(spark.createDataFrame([(float(stats["m"]), int(stats["n"]))], "train_mean double, n_train long"),
+                f"{folder}/training")
     log.info("ALS fitted on %d pairs, mean rating %.4f", stats["n"], stats["m"])
     return RatingModel(folder, float(stats["m"]), int(stats["n"]))
 
 
 def rating_model(spark: SparkSession, data_dir: str) -> RatingModel:
-    """The stored rating model of the data folder, fitted once per session."""
-    return once(spark, ("als", data_dir),
-                lambda: fit_rating_model(spark, _events(spark, data_dir), run_folder(spark, "als")))
+    """The stored rating model of the data folder, fitted once for its present ratings."""
+    return once(spark, "als", [table_path(data_dir, "track_ratings")], [],
+                lambda folder: fit_rating_model(spark, prepared_ratings(spark, data_dir), folder), RatingModel.load)
 
 
 # --------------------------------------------------------------------------- rating summaries
@@ -103,7 +123,7 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating pairs split about 80/20 by a seeded hash of their keys."""
-    return rating_model(spark, data_dir).table(spark, "split").select("user_oid", "track_id", "rating", "side")
+    return spark.read.parquet(f"{prepared_ratings(spark, data_dir)}/split").select("user_oid", "track_id", "rating", "side")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, fractions: dict[str, float] | None = None) -> DataFrame:
@@ -114,7 +134,7 @@ def stratified_sample(spark: SparkSession, data_dir: str, fractions: dict[str, f
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored key-to-id mapping of users and tracks."""
-    return rating_model(spark, data_dir).table(spark, "mapping")
+    return spark.read.parquet(f"{prepared_ratings(spark, data_dir)}/mapping")
 
 
 # --------------------------------------------------------------------------- model queries
@@ -198,6 +218,28 @@ def collaborative_filtering_job(spark: SparkSession, data_dir: str, n: int = 10)
     return user_recs.select("user_oid", "rank", "track_id", F.col("score").cast("double").alias("score"))
 
 
+def recommend_from_interactions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` tracks for every user who chose one, learned from their choices alone.
+
+    Serves users who never rate. The model, the key mapping and the factors
+    are stored next to each other.
+    """
+    pairs = stored(CF.interactions(read_table(spark, data_dir, "track_requests"),
+                                   read_table(spark, data_dir, "track_features")), "interactions")
+    folder = run_folder(spark, "interaction-model")
+    users = write_table(RT.dense_ids(pairs, "user_oid").withColumnRenamed("id", "user_id"), f"{folder}/users")
+    tracks = write_table(RT.dense_ids(pairs, "filename").withColumnRenamed("id", "item_id"), f"{folder}/tracks")
+    if pairs.isEmpty():
+        return spark.createDataFrame([], "user_oid string, rank int, filename string, score float")
+    train = stored(join_splitting_hot(pairs, tracks, ["filename"], "inner").join(users, "user_oid"), "training-pairs")
+    model = CF.als_fit(train, implicit=True)
+    model.write().save(f"{folder}/als_model")
+    write_table(model.userFactors.join(users.withColumnRenamed("user_id", "id"), "id"), f"{folder}/user_factors")
+    write_table(model.itemFactors.join(tracks.withColumnRenamed("item_id", "id"), "id"), f"{folder}/track_factors")
+    return CF.ranked_lists(model.recommendForAllUsers, n, "user_id", users, "item_id",
+                           tracks.withColumnRenamed("item_id", "_item"), "user_oid", "filename")
+
+
 def ingest_ratings_feedback(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Quarantine bad events and upsert the rest into the current-ratings table.
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators import featurestore as FS
 from cadenza.operators import models as M
 from cadenza.operators import ratings as RT
 from cadenza.plans.clustering import scaled_store
@@ -40,20 +41,34 @@ def genre_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 
 def rating_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random-forest regression of a track's mean current rating on its
-    scaled feature vector; returns fitted and predicted values per track."""
+    """Random-forest regression of a track's mean current rating on its scaled feature vector.
+
+    The forest learns from four fifths of the tracks, chosen by a hash of the
+    track id. Its error on the others, next to that of always predicting the
+    training mean, goes to the stored ``metrics`` table. Returns actual and
+    predicted values of every track; a track with several documents is
+    represented by its first.
+    """
     store = scaled_store(spark, data_dir)
     if store is None:
         return spark.createDataFrame([], "track_id bigint, filename string, mean_rating double, prediction double")
-    scaled = store.scaled(spark).withColumn(
+    scaled = store.scaled(spark)
+    scaled = scaled.join(FS.first_per_filename(scaled).select("oid"), "oid", "left_semi").withColumn(
         "track_id", F.regexp_extract("filename", r"^(\d+)\.mp3$", 1).try_cast("long"))
     stats = RT.track_rating_stats(RT.latest_ratings(read_table(spark, data_dir, "track_ratings")))
     data = scaled.join(stats.select("track_id", "mean_rating"), "track_id")
     if data.isEmpty():
         return spark.createDataFrame([], "track_id bigint, filename string, mean_rating double, prediction double")
     folder = run_folder(spark, "rating-forest")
-    model = M.fit_rating_forest(data)
+    learned = M.hash_fraction(42, "forest", "track_id") < 0.8
+    train = data.filter(learned)
+    model = M.fit_rating_forest(data if train.isEmpty() else train)
     model.write().overwrite().save(f"{folder}/model")
-    pred = M.predict_rating_forest(model, data)
-    out = pred.select("track_id", "filename", "mean_rating", "prediction")
-    return write_table(out, f"{folder}/predictions")
+    pred = write_table(M.predict_rating_forest(model, data).select(
+        "track_id", "filename", "mean_rating", "prediction", learned.alias("learned")), f"{folder}/predictions")
+    mean = pred.filter("learned").agg(F.avg("mean_rating")).first()[0]
+    metrics = write_table(pred.filter("not learned").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.pow(F.col("prediction") - F.col("mean_rating"), 2)).alias("mse"),
+        F.avg(F.pow(F.lit(mean) - F.col("mean_rating"), 2)).alias("baseline_mse")), f"{folder}/metrics")
+    log.info("rating forest on held-out tracks: %s", metrics.first())
+    return pred.drop("learned")

@@ -42,6 +42,12 @@ def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.request_status(_requests(spark, data_dir), usable)
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per cluster and overall, the share of tracks that the answered requests list."""
+    return R.recommendation_coverage(_requests(spark, data_dir), clustering(spark, data_dir).assignments(spark),
+                                     read_table(spark, data_dir, "track_features").select("filename"), n)
+
+
 def seed_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, distinct users and first/last request time per seed name."""
     return R.seed_popularity(_requests(spark, data_dir))

@@ -170,7 +170,7 @@ def test_similar_items_against_brute_force(spark, sf001):
 def test_training_error_is_below_training_variance(spark, sf001):
     m = PCF.rating_model(spark, sf001)
     f = {(r["kind"], r["key"]): np.array(r["factors"], np.float64) for r in m.table(spark, "factors").collect()}
-    train = m.table(spark, "split").filter("side = 'train'").collect()
+    train = PCF.train_test_split(spark, sf001).filter("side = 'train'").collect()
     err = np.mean([(r["rating"] - f[("user", r["user_oid"])] @ f[("track", str(r["track_id"]))]) ** 2
                    for r in train])
     assert err < np.var([r["rating"] for r in train])
