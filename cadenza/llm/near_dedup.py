@@ -276,10 +276,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def one_per_class(documents: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: the one with the smallest id of each class stays."""
-    gone = near_duplicate_classes(documents).filter("doc_id <> class_id").select("doc_id")
-    kept = documents.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
-    return kept
+    """The documents without near-duplicates: the one with the smallest id of each class stays.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    gone = _stored(near_duplicate_classes(documents).filter("doc_id <> class_id").select("doc_id").distinct(), "gone")
+    again = _stored(documents.filter("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                    .filter("n > 1").select("doc_id"), "repeated-ids")
+    once = documents.join(gone.unionByName(again), "doc_id", "left_anti")
+    several = documents.join(again, "doc_id", "left_semi").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    return once.select(*columns).unionByName(several.select(*columns))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
