@@ -138,7 +138,10 @@ def judge(documents: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) ->
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns only."""
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
-    return judge(documents.select("text", row)).filter("kept").select("row.*")
+    judged = judge(documents.select("text", row)).withColumn("_place", F.monotonically_increasing_id())
+    # Naming the place keeps Spark from merging the rules into the filter, where it
+    # would split a text again for every word of it.
+    return judged.filter("kept and _place >= 0").select("row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
