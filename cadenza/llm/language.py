@@ -120,11 +120,13 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def fit_language_model(labelled: DataFrame) -> ByteNetwork | None:
     """Train on a bounded sample of ``text`` and ``lang``; null if no text is labelled.
 
-    The sample holds at most ``TEXTS_PER_LANGUAGE`` texts of each language,
-    picked by a hash of the text, and a stretch from anywhere in each.
+    The sample holds at most ``TEXTS_PER_LANGUAGE`` different texts of each
+    language, picked by a hash of the text, and a stretch from anywhere in each.
+    Copies of a text count once, however many there are.
     """
     usable = labelled.filter("lang is not null and length(text) > 0")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    distinct = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(distinct).collect()}
     if not counts:
         return None
     share = F.lit(0.0)
@@ -133,7 +135,8 @@ def fit_language_model(labelled: DataFrame) -> ByteNetwork | None:
     length = WINDOW * WINDOWS_PER_TEXT
     begin = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
     sample = (usable.filter(F.pmod(F.xxhash64("text"), F.lit(10**9)) < share * 10**9)
-              .select("lang", F.substr("text", begin, F.lit(length)).alias("text"), F.xxhash64("text").alias("order")).collect())
+              .select("lang", F.substr("text", begin, F.lit(length)).alias("text"), F.xxhash64("text").alias("order"))
+              .distinct().collect())
     languages = sorted(counts)
     texts, labels = [], []
     for i, lang in enumerate(languages):

@@ -90,6 +90,19 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_copies_do_not_crowd_out_other_texts_of_a_language(spark):
+    rng = random.Random(9)
+    endings = {"one": "ing", "two": "ung"}
+    text = lambda end: " ".join(rng.choice(samples.WORDS) + (end if rng.random() < 0.3 else "") for _ in range(80))
+    learned = [(text(end), lang) for lang, end in endings.items() for _ in range(100)]
+    copies = [(samples.sentence(rng, 80), lang) for lang in endings]
+    docs = spark.createDataFrame(learned + copies * 1500, "text string, lang string")
+    model = language.fit_language_model(docs)
+    fresh = [(i, text(endings[lang]), lang) for i, lang in enumerate(["one", "two"] * 50)]
+    rows = language.predict_languages(spark.createDataFrame(fresh, "doc_id long, text string, lang string"), model).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 95
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(8)
     rows = [(i, samples.sentence(rng, int(rng.paretovariate(1.2) * 10) % 3000)) for i in range(3000)]
