@@ -54,6 +54,24 @@ def als_fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0
     return als.fit(train.select("user_id", "item_id", "rating"))
 
 
+def with_folds(pairs: DataFrame, folds: int, seed: int = 42) -> DataFrame:
+    """Deal pairs to ``fold`` 0 to ``folds - 1`` by a hash of their keys and the seed."""
+    return pairs.withColumn("fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), "user_oid", "track_id"), F.lit(folds)).cast("int"))
+
+
+def cross_validate(pairs: DataFrame, folds: int, rank: int, reg: float, seed: int = 42) -> tuple[int, float | None]:
+    """``(number, mean squared error)`` of the predictions for each fold by a model of the other folds."""
+    n, total = 0, 0.0
+    for fold in range(folds):
+        train, rest = pairs.filter(F.col("fold") != fold), pairs.filter(F.col("fold") == fold)
+        if train.isEmpty():
+            continue
+        error = als_fit(train, rank=rank, reg=reg, seed=seed).transform(rest).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("total")).first()
+        n, total = n + error["n"], total + (error["total"] or 0.0)
+    return n, total / n if n else None
+
+
 def factor_table(model: ALSModel, mapping: DataFrame) -> DataFrame:
     """Learned factors keyed by the original keys: ``kind, key, factors``."""
     users = model.userFactors.join(

@@ -327,6 +327,39 @@ def predict_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_splitting_hot(requests, seeds, ["music_file"], "inner").select("request_id", "oid", "cluster")
 
 
+def _before(cutoff: str):
+    """Whether a document was extracted before ``cutoff`` (UTC)."""
+    return F.unix_micros("extracted_at") < F.unix_micros(F.to_timestamp(F.lit(f"{cutoff}+00:00")))
+
+
+def add_new_tracks(spark: SparkSession, docs: DataFrame, folder: str, dim: int = FEATURE_DIM) -> DataFrame:
+    """Assign documents to the clusters that a run saved in ``folder``, without refitting.
+
+    Only tables in ``folder`` are read, so any process can do this. New
+    assignments join the stored ones once, even if the same documents are
+    given again; the model and the earlier assignments stay as they are.
+    """
+    run = ClusteringRun.load(spark, folder)
+    valid = FS.valid_documents(docs, dim).select(*POINT_COLUMNS, "features")
+    found = stored(C.predict_clusters(valid, run.store.bounds, run.centers, keep=POINT_COLUMNS), "new-assignments")
+    new = found.join(run.assignments(spark).select("oid"), "oid", "left_anti")
+    (new.withColumn("silhouette", F.lit(None).cast("double")).write.mode("append").partitionBy("cluster")
+     .parquet(f"{folder}/assignments"))
+    return found.select("oid", "filename", "cluster", "distance")
+
+
+def assign_new_tracks(spark: SparkSession, data_dir: str, fitted_until: str = "2024-12-01 00:00:00",
+                      model_folder: str | None = None) -> DataFrame:
+    """Clusters of the documents stored since ``fitted_until`` (UTC), from a saved clustering.
+
+    ``model_folder`` names the folder of a clustering run over the earlier
+    documents. Without it, that run is made first.
+    """
+    docs = read_table(spark, data_dir, "track_features")
+    folder = model_folder or run_clustering(spark, docs.filter(_before(fitted_until)), run_folder(spark, "clustering-until")).folder
+    return add_new_tracks(spark, docs.filter(~_before(fitted_until)), folder)
+
+
 def cluster_drift(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-01 00:00:00") -> DataFrame:
     """How far each centre moved since the documents before ``cutoff`` (UTC) were clustered alone.
 
@@ -336,9 +369,8 @@ def cluster_drift(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-01
     says that stored recommendations are due for a new fit.
     """
     docs = read_table(spark, data_dir, "track_features")
-    before = F.unix_micros("extracted_at") < F.unix_micros(F.to_timestamp(F.lit(f"{cutoff}+00:00")))
     later = clustering(spark, data_dir)
-    earlier = run_clustering(spark, docs.filter(before), run_folder(spark, "clustering-before"))
+    earlier = run_clustering(spark, docs.filter(_before(cutoff)), run_folder(spark, "clustering-before"))
     old = earlier.assignments(spark).select("oid", "cluster")
     centres = (later.store.scaled(spark).select("oid", "scaled").join(old, "oid").groupBy("cluster")
                .agg(Summarizer.mean(array_to_vector("scaled")).alias("mean"))

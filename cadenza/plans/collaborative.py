@@ -140,6 +140,33 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- model queries
 
 
+def als_parameter_search(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (5, 10, 20),
+                         regs: tuple[float, ...] = (0.01, 0.1, 1.0), folds: int = 3, seed: int = 42,
+                         parallel: int = 3) -> DataFrame:
+    """Cross-validated error of each rank and regularisation on the training side.
+
+    Every setting predicts the same folds. The fits are independent, so
+    ``parallel`` of them share the cluster. The best setting is then fitted on
+    the whole training side and stored, and its error on the test side logged
+    and written next to the model.
+    """
+    prepared = prepared_ratings(spark, data_dir)
+    split, mapping = (spark.read.parquet(f"{prepared}/{name}") for name in ("split", "mapping"))
+    pairs = stored(CF.with_folds(CF.attach_ids(split.filter("side = 'train'"), mapping), folds, seed), "folds")
+    settings = [(rank, reg) for rank in ranks for reg in regs]
+    errors = run_concurrently(*(lambda s=s: CF.cross_validate(pairs, folds, *s, seed=seed) for s in settings), workers=parallel)
+    scored = [(rank, reg, n, error) for (rank, reg), (n, error) in zip(settings, errors, strict=True)]
+    usable = [s for s in scored if s[3] is not None]
+    best = min(usable, key=lambda s: (s[3], s[0], -s[1]), default=None)
+    folder = run_folder(spark, "als-search")
+    if best:
+        model = fit_rating_model(spark, prepared, f"{folder}/best", rank=best[0], reg=best[1], seed=seed)
+        test = write_table(CF.rating_mse(model.table(spark, "predictions"), model.train_mean), f"{folder}/test_error").first()
+        log.info("best of %d settings: rank %d, regularisation %g; test error %s", len(settings), best[0], best[1], test["mse"])
+    return write_table(spark.createDataFrame([(*s, s is best) for s in scored],
+                                             "rank int, reg double, n_predicted long, mse double, best boolean"), f"{folder}/settings")
+
+
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and track factors learned by ALS (rank 10, 10 iterations, regularisation 0.01)."""
     return rating_model(spark, data_dir).table(spark, "factors")
@@ -218,6 +245,29 @@ def collaborative_filtering_job(spark: SparkSession, data_dir: str, n: int = 10)
     return user_recs.select("user_oid", "rank", "track_id", F.col("score").cast("double").alias("score"))
 
 
+def fit_interactions(pairs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Learn tastes from numbers of interactions (``user_oid, filename, rating``).
+
+    The model, the key mappings and the factors are stored in ``folder``.
+    Returns the factors of users and of tracks, each as ``key, vec``; both are
+    empty without pairs.
+    """
+    spark = pairs.sparkSession
+    users = write_table(RT.dense_ids(pairs, "user_oid").withColumnRenamed("id", "user_id"), f"{folder}/users")
+    tracks = write_table(RT.dense_ids(pairs, "filename").withColumnRenamed("id", "item_id"), f"{folder}/tracks")
+    if pairs.isEmpty():
+        nothing = spark.createDataFrame([], "key string, vec array<double>")
+        return nothing, nothing
+    train = stored(join_splitting_hot(pairs, tracks, ["filename"], "inner").join(users, "user_oid"), "training-pairs")
+    model = CF.als_fit(train, implicit=True)
+    model.write().save(f"{folder}/als_model")
+    vec = F.col("features").cast("array<double>").alias("vec")
+    return (write_table(model.userFactors.join(users.withColumnRenamed("user_id", "id"), "id")
+                        .select(F.col("user_oid").alias("key"), vec), f"{folder}/user_factors"),
+            write_table(model.itemFactors.join(tracks.withColumnRenamed("item_id", "id"), "id")
+                        .select(F.col("filename").alias("key"), vec), f"{folder}/track_factors"))
+
+
 def recommend_from_interactions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ``n`` tracks for every user who chose one, learned from their choices alone.
 
@@ -226,17 +276,12 @@ def recommend_from_interactions(spark: SparkSession, data_dir: str, n: int = 10)
     """
     pairs = stored(CF.interactions(read_table(spark, data_dir, "track_requests"),
                                    read_table(spark, data_dir, "track_features")), "interactions")
-    folder = run_folder(spark, "interaction-model")
-    users = write_table(RT.dense_ids(pairs, "user_oid").withColumnRenamed("id", "user_id"), f"{folder}/users")
-    tracks = write_table(RT.dense_ids(pairs, "filename").withColumnRenamed("id", "item_id"), f"{folder}/tracks")
     if pairs.isEmpty():
         return spark.createDataFrame([], "user_oid string, rank int, filename string, score float")
-    train = stored(join_splitting_hot(pairs, tracks, ["filename"], "inner").join(users, "user_oid"), "training-pairs")
-    model = CF.als_fit(train, implicit=True)
-    model.write().save(f"{folder}/als_model")
-    write_table(model.userFactors.join(users.withColumnRenamed("user_id", "id"), "id"), f"{folder}/user_factors")
-    write_table(model.itemFactors.join(tracks.withColumnRenamed("item_id", "id"), "id"), f"{folder}/track_factors")
-    return CF.ranked_lists(model.recommendForAllUsers, n, "user_id", users, "item_id",
+    folder = run_folder(spark, "interaction-model")
+    fit_interactions(pairs, folder)
+    users, tracks = (spark.read.parquet(f"{folder}/{name}") for name in ("users", "tracks"))
+    return CF.ranked_lists(ALSModel.load(f"{folder}/als_model").recommendForAllUsers, n, "user_id", users, "item_id",
                            tracks.withColumnRenamed("item_id", "_item"), "user_oid", "filename")
 
 
