@@ -113,8 +113,9 @@ def kmeans_mllib(points: DataFrame, k: int = 5, seed: int = 42, max_iter: int =
                  tol: float = 1e-4, vec_col: str = "scaled"):
     """MLlib k-means (k-means|| start) on an array column; returns the model."""
     vec = points.select(array_to_vector(F.col(vec_col)).alias("_vec"))
+    # MLlib's block solver fails when there are fewer distinct points than clusters.
     km = KMeans(featuresCol="_vec", predictionCol="_cluster", k=k, seed=seed,
-                maxIter=max_iter, tol=tol)
+                maxIter=max_iter, tol=tol, solver="row")
     return km.fit(vec)
 
 

@@ -106,7 +106,7 @@ def fit_and_scale(spark: SparkSession, docs: DataFrame, folder: str,
     """Fit the scaler on valid documents and store their scaled vectors."""
     valid = FS.valid_documents(docs, dim).select(*POINT_COLUMNS, "features")
     model = C.fit_scaler(valid)
-    model.write().overwrite().save(f"{folder}/scaler_model")
+    model.write().save(f"{folder}/scaler_model")
     bounds = C.bounds_of(model)
     write_table(bounds.to_frame(spark), f"{folder}/scaler_stats")
     pts = C.point_keys(valid, "oid")
@@ -155,7 +155,7 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
 
     res, model = C.kmeans_best_start(scaled, k, seed, starts, max_iter=max_iter, tol=tol,
                                      refine_rounds=refine_rounds)
-    model.write().overwrite().save(f"{folder}/kmeans_model")
+    model.write().save(f"{folder}/kmeans_model")
     centers, stats = C.drop_empty(res)
     sizes = {int(c): int(n) for c, n in zip(stats.clusters, stats.n)}
 
@@ -179,7 +179,7 @@ def run_clustering(spark: SparkSession, docs: DataFrame, folder: str, dim: int =
         "silhouette": silhouette,
     }
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1) \
-        .write.mode("overwrite").text(f"{folder}/report")
+        .write.text(f"{folder}/report")
     log.info("clustering report: %s", report)
     return ClusteringRun(folder, store, centers, sizes, res.rounds, res.converged, silhouette, report)
 

@@ -34,7 +34,7 @@ def genre_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     centroids = write_table(M.fit_genre_centroids(train), f"{folder}/model_centroids")
     acc, share = M.genre_accuracy(centroids, test), M.majority_share(train)
     spark.createDataFrame([(acc, share)], "heldout_accuracy double, majority_share double") \
-        .write.mode("overwrite").parquet(f"{folder}/metrics")
+        .write.parquet(f"{folder}/metrics")
     log.info("genre classifier: held-out accuracy %s, majority share %s", acc, share)
     unknown = scaled.filter(F.col("genre").isNull())
     return M.predict_genre(centroids, unknown, ["oid"])
@@ -63,7 +63,7 @@ def rating_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = M.hash_fraction(42, "forest", "track_id") < 0.8
     train = data.filter(learned)
     model = M.fit_rating_forest(data if train.isEmpty() else train)
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     pred = write_table(M.predict_rating_forest(model, data).select(
         "track_id", "filename", "mean_rating", "prediction", learned.alias("learned")), f"{folder}/predictions")
     mean = pred.filter("learned").agg(F.avg("mean_rating")).first()[0]

@@ -6,14 +6,16 @@ checkpoint folder, so a stopped job restarts where it left off: the file
 source remembers which files it has read, and open windows live in the
 checkpointed state store.
 
-Outputs are exactly-once. ``foreachBatch`` writes the rows of batch ``N`` into
-``batch_id=N`` with overwrite, so a replay of the same batch rewrites the same
-folder; readers settle what several batches say about one key. Current ratings
+Outputs are exactly-once. ``foreachBatch`` writes each attempt at batch ``N``
+into a new folder below ``batch_id=N``, and readers take the last attempt of a
+batch that was replayed; they also settle what several batches say about one key. Current ratings
 and audited logins need no state for that, so no row is ever too late for them.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,10 +50,17 @@ def _start(writer, available_now: bool, wait: bool) -> StreamingQuery:
 
 def _versioned_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.parquet(f"{out_dir}/batch_id={batch_id}/attempt={time.time_ns()}")
     return write
 
 
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What a stream wrote, with its ``batch_id``; of a replayed batch, the last attempt."""
+    rows = spark.read.parquet(out_dir)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def newest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest ``batch_id`` for each key of a versioned output."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -74,9 +83,8 @@ def ingest_audio(files: DataFrame, out_dir: str, checkpoint: str, root: str,
         batch.persist()
         ok = batch.filter(F.col("error").isNull()).select(
             "audio_file", F.substring_index("audio_file", "/", -1).alias("filename"), "n_frames", "mfcc")
-        ok.write.mode("overwrite").parquet(f"{out_dir}/features/batch_id={batch_id}")
-        (batch.filter(F.col("error").isNotNull()).select("audio_file", "error")
-         .write.mode("overwrite").parquet(f"{out_dir}/failures/batch_id={batch_id}"))
+        _versioned_writer(f"{out_dir}/features")(ok, batch_id)
+        _versioned_writer(f"{out_dir}/failures")(batch.filter(F.col("error").isNotNull()).select("audio_file", "error"), batch_id)
         batch.unpersist()
 
     writer = extracted.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -85,12 +93,12 @@ def ingest_audio(files: DataFrame, out_dir: str, checkpoint: str, root: str,
 
 def ingested_features(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every matrix the ingestion stream has written."""
-    return spark.read.parquet(f"{out_dir}/features").drop("batch_id")
+    return read_batches(spark, f"{out_dir}/features").drop("batch_id")
 
 
 def ingestion_failures(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every file the ingestion stream could not decode, with its error."""
-    return spark.read.parquet(f"{out_dir}/failures").drop("batch_id")
+    return read_batches(spark, f"{out_dir}/failures").drop("batch_id")
 
 
 # --------------------------------------------------------------------------- ratings
@@ -113,7 +121,7 @@ def latest_ratings(events: DataFrame, out_dir: str, checkpoint: str,
 
 def current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-ratings table: the latest row per (user, track) of all batches."""
-    return latest_per_pair(spark.read.parquet(out_dir))
+    return latest_per_pair(read_batches(spark, out_dir))
 
 
 def hourly_track_ratings(events: DataFrame, out_dir: str, checkpoint: str, lateness: str = "8 days",
@@ -139,8 +147,8 @@ def hourly_track_ratings(events: DataFrame, out_dir: str, checkpoint: str, laten
 def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly table: all final windows, and the newest values of those still open."""
     key = ["track_id", "window_start"]
-    final = spark.read.parquet(f"{out_dir}/final").drop("batch_id")
-    still_open = spark.read.parquet(f"{out_dir}/open").join(final, key, "left_anti")
+    final = read_batches(spark, f"{out_dir}/final").drop("batch_id")
+    still_open = read_batches(spark, f"{out_dir}/open").join(final, key, "left_anti")
     return final.unionByName(newest_per_key(still_open, key))
 
 
@@ -162,7 +170,7 @@ def login_audit(attempts: DataFrame, users: DataFrame, out_dir: str, checkpoint:
 
 def audited_logins(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every attempt the login audit has labelled, once."""
-    return newest_per_key(spark.read.parquet(out_dir), ["attempt_id"])
+    return newest_per_key(read_batches(spark, out_dir), ["attempt_id"])
 
 
 def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, checkpoint: str,
@@ -186,4 +194,4 @@ def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, c
 
 def answered_requests(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every answer the stream has written."""
-    return spark.read.parquet(out_dir).drop("batch_id")
+    return read_batches(spark, out_dir).drop("batch_id")

@@ -38,3 +38,9 @@ def test_latest_and_hourly_survive_restarts(spark, scratch):
              for r in S.current_windows(spark, hourly_out).collect()}
     assert hours[(1, 2)] == (1, 4.0) and hours[(1, 1)] == (1, 1.0) and hours[(1, 3)] == (1, 5.0)
     assert sum(n for n, _ in hours.values()) == 5
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    for batch_id, rows in ((0, 3), (1, 2), (1, 2)):
+        S._versioned_writer(scratch)(spark.range(rows), batch_id)
+    assert sorted(r["batch_id"] for r in S.read_batches(spark, scratch).collect()) == [0, 0, 0, 1, 1]
