@@ -52,6 +52,7 @@ REFERENCE_SQL = {
     "exact_nearest_tracks": "exact_nearest_tracks.sql",
     "request_outcomes_daily": "request_outcomes_daily.sql",
     "rating_arrival_delay": "rating_arrival_delay.sql",
+    "users_also_listen": "users_also_listen.sql",
 }
 
 
