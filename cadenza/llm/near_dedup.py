@@ -13,8 +13,9 @@ Equal texts are reduced to one first. Documents that agree in a whole band
 share a bucket, where each is compared with one leader by their actual
 shingles. This settles groups of any size at one comparison per member. Bands
 choose leaders by different orders, so a document meets several others of its
-group. Members unlike their leader are then compared with each other, within
-blocks of bounded size. Linked documents form a class.
+group. Then all members of a bucket that are not yet connected are compared with
+each other: sketches of the shingle sets rule out most pairs without error, and
+the actual shingles decide the others. Linked documents form a class.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 28, 6
 # Different orders in which buckets choose their leaders.
 ORDERS = 3
-# Members unlike their leader that are compared at once. A larger bucket is divided by the next
-# band, so that its pairs need to agree in two bands that follow each other.
-BLOCK_ROWS = 512
+# Members of a bucket that one task compares with as many others. A larger bucket is divided into
+# blocks of about this size, and every block meets every other one.
+BLOCK_ROWS = 4096
+# Bits of the sketch of a shingle set.
+SKETCH_BITS = 1024
 SIGNATURE = BANDS * ROWS
 
 
@@ -116,7 +119,8 @@ def shingle_table(documents: DataFrame) -> DataFrame:
 
     ``row`` numbers the rows, ``content`` is a hash of the weighted shingle
     set, ``bands`` holds a hash per band and ``shingles`` the set itself as 32-bit hashes,
-    where each repetition of a shingle counts as an element of its own.
+    where each repetition of a shingle counts as an element of its own. ``sketch`` has a
+    bit for each remainder of these hashes, set if an odd number of them leave it.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -136,16 +140,30 @@ def shingle_table(documents: DataFrame) -> DataFrame:
             counts = weights.astype(np.int64)
             single = sq.mix(np.repeat(elements, counts) + sq.ranges(np.zeros(len(counts), np.int64), counts).astype(np.uint64))
             ends = np.concatenate([[0], np.cumsum(counts)])[offsets]
+            short = (single >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_pydict({
                 "row": np.arange(row, row + len(some)), "doc_id": batch["doc_id"].take(pa.array(some)),
                 "content": sq.mix(sq.PrefixHash(single).of(ends[:-1], ends[1:])).view(np.int64),
                 "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(bands)),
-                "shingles": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                                     pa.array((single >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
+                "sketch": sketches(short, ends),
+                "shingles": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(short.view(np.int32)))})
             row += len(some)
 
     return _stored(documents.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, content long, bands array<long>, shingles array<int>"), "shingles")
+        run, "row long, doc_id long, content long, bands array<long>, sketch binary, shingles array<int>"), "shingles")
+
+
+def sketches(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The parity of the number of values at each remainder by ``SKETCH_BITS``, for each set.
+
+    An element that only one of two sets holds changes one bit. So two sketches
+    differ in at most as many bits as there are such elements.
+    """
+    n = len(ends) - 1
+    at = np.repeat(np.arange(n), np.diff(ends)) * SKETCH_BITS + values % SKETCH_BITS
+    odd = np.bincount(at, minlength=n * SKETCH_BITS).astype(np.uint8) & 1
+    size = SKETCH_BITS // 8
+    return sq.binary_pieces(np.packbits(odd), np.arange(n) * size, np.arange(1, n + 1) * size)
 
 
 def similar_rows(table: DataFrame) -> DataFrame:
@@ -160,62 +178,89 @@ def similar_rows(table: DataFrame) -> DataFrame:
     order = F.xxhash64("row", F.col("band") % ORDERS)
     leaders = buckets.groupBy("band", "code").agg(F.min_by("row", order).alias("leader"))
     met = buckets.join(leaders, ["band", "code"]).filter("row <> leader")
+    compared = _compared(met.select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct(), table)
+    links = _stored(compared.filter("similar").select("a", "b"), "led")
+    # The likeliest partner of each row settles most; the second time no pair is left out.
+    for likeliest in (True, False):
+        pairs = _stored(_open_pairs(table, buckets, components(links), likeliest), "pairs")
+        rows = _stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "paired")
+        found = _compared(pairs, table.join(rows, "row", "left_semi")).filter("similar").select("a", "b")
+        links = _stored(links.unionByName(found), "linked")
+    return copies.unionByName(links).distinct()
+
+
+def _compared(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Whether the rows ``a`` and ``b`` of each pair are ``similar`` by their actual shingles."""
     sets = table.select("row", "shingles")
     both = F.size(F.array_intersect("shingles", "others"))
-    compared = _stored(
-        met.select("leader", "row").distinct().join(sets, "row")
-        .join(sets.select(F.col("row").alias("leader"), F.col("shingles").alias("others")), "leader")
-        .select("leader", "row", F.size("shingles").alias("n"), F.size("others").alias("m"), both.alias("both"))
-        .select("leader", "row", (F.col("both") >= SIMILARITY * (F.col("n") + F.col("m") - F.col("both"))).alias("similar")), "compared")
-    led = compared.filter("similar").select(F.col("leader").alias("a"), F.col("row").alias("b"))
-
-    rest = met.join(compared.filter("not similar"), ["leader", "row"]).select("band", "code", "row")
-    sizes = rest.groupBy("band", "code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    following = F.get("bands", ((F.col("band") + 1) % BANDS).cast("int"))
-    block = F.xxhash64("band", "code", F.when(F.col("n") > BLOCK_ROWS, following))
-    blocks = (rest.join(sizes, ["band", "code"]).join(table.select("row", "bands", "shingles"), "row")
-              .select(block.alias("block"), "row", "shingles"))
-    among = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links_in_blocks, "a long, b long")
-    return copies.unionByName(led).unionByName(among).distinct()
-
-
-def _links_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all sets of a block, and link those that are similar and not yet connected."""
-    for chunk in sq.key_chunks(batches, "block", 4 * 1024 * 1024):
-        keys, rows = chunk["block"].to_numpy(), chunk["row"].to_numpy()
-        lists = chunk["shingles"].combine_chunks()
-        sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-        links: list[tuple[int, int]] = []
-        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            for at in range(begin, end, BLOCK_ROWS):
-                links += _similar_sets(values, ends, rows, np.arange(at, min(at + BLOCK_ROWS, end)))
-        if links:
-            a, b = np.array(links).T
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
-
-
-def _similar_sets(values: np.ndarray, ends: np.ndarray, rows: np.ndarray, members: np.ndarray) -> list[tuple[int, int]]:
-    sizes = ends[members + 1] - ends[members]
-    if len(members) < 2:
-        return []
-    codes, column = np.unique(values[ends[members[0]]:ends[members[-1] + 1]], return_inverse=True)
-    owner = np.repeat(np.arange(len(members)), sizes)
-    both = np.zeros((len(members), len(members)), np.float32)
-    for first in range(0, len(codes), 8192):
-        part = (column >= first) & (column < first + 8192)
-        held = np.zeros((len(members), 8192), np.float32)
-        held[owner[part], column[part] - first] = 1
-        both += held @ held.T
-    similar = both >= SIMILARITY * (sizes[:, None] + sizes[None, :] - both) - 1e-3
-    group = np.arange(len(members))
-    links = []
-    for i, j in np.argwhere(np.triu(similar, 1)):
-        if group[i] != group[j]:
-            group[group == group[j]] = group[i]
-            links.append((rows[members[i]], rows[members[j]]))
-    return links
+    return (pairs.join(sets.withColumnRenamed("row", "b"), "b")
+            .join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("others")), "a")
+            .select("a", "b", F.size("shingles").alias("n"), F.size("others").alias("m"), both.alias("both"))
+            .select("a", "b", (F.col("both") >= SIMILARITY * (F.col("n") + F.col("m") - F.col("both"))).alias("similar")))
+
+
+def _open_pairs(table: DataFrame, buckets: DataFrame, roots: DataFrame, likeliest: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a bucket, are not connected yet and may be similar by their sketches.
+
+    With ``likeliest``, each row is paired with its likeliest partner in a block only.
+    """
+    placed = buckets.join(roots, "row", "left").select("band", "code", "row", F.coalesce("root", "row").alias("root"))
+    mixed = (placed.groupBy("band", "code").agg(F.min("root").alias("least"), F.max("root").alias("greatest"), F.count(F.lit(1)).alias("size"))
+             .filter("least <> greatest").select("band", "code", F.ceil(F.col("size") / BLOCK_ROWS).alias("parts")))
+    members = (placed.join(mixed, ["band", "code"]).withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+               .join(table.select("row", "sketch", F.size("shingles").alias("n")), "row")
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+               .select(F.xxhash64("band", "code", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                       "part", "row", "root", "n", "sketch"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in sq.key_chunks(batches, "block", 4 * 1024 * 1024):
+            block, part, row, root, n = (chunk[c].to_numpy() for c in ("block", "part", "row", "root", "n"))
+            sketch = sq.text_bytes(chunk["sketch"].combine_chunks())[0].reshape(len(row), -1).view(np.uint64)
+            cuts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]]))
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+                left = right = np.arange(begin, end)
+                if part[begin:end].min() < part[begin:end].max():
+                    own = part[begin:end] == part[begin]
+                    left, right = left[own], right[~own]
+                for a, b in _likely_pairs(left, right, root, n, sketch, likeliest):
+                    yield pa.RecordBatch.from_pydict({"a": np.minimum(row[a], row[b]), "b": np.maximum(row[a], row[b])})
+
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+
+
+def _likely_pairs(left: np.ndarray, right: np.ndarray, root: np.ndarray, n: np.ndarray, sketch: np.ndarray,
+                  likeliest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs from ``left`` and ``right`` with different roots whose sizes and sketches allow the similarity.
+
+    Sets of ``n`` and ``m`` elements are similar only if at most
+    ``(n + m) * (1 - SIMILARITY) / (1 + SIMILARITY)`` elements are in one of them alone.
+    """
+    roots, counts = np.unique(root[right], return_counts=True)
+    main = roots[counts.argmax()]
+    rest = left[root[left] != main]
+    # Rows of the main root need no comparison with each other.
+    sides = [(rest, right)] if left is right else [(rest, right), (right[root[right] != main], left[root[left] == main])]
+    for some, others in sides:
+        some, others = some[np.argsort(n[some])], others[np.argsort(n[others])]
+        step = max(1, 2**18 // max(1, len(others)))
+        for at in range(0, len(some), step):
+            a = some[at:at + step]
+            first, last = np.searchsorted(n[others], [SIMILARITY * n[a[0]] - 1e-6, n[a[-1]] / SIMILARITY + 1e-6])
+            b = others[first:last]
+            if not len(b):
+                continue
+            apart = np.zeros((len(a), len(b)), np.int32)
+            for word in range(sketch.shape[1]):
+                apart += np.bitwise_count(sketch[a, word][:, None] ^ sketch[b, word][None, :])
+            share = np.maximum(apart, np.abs(n[a][:, None] - n[b][None, :])) / (n[a][:, None] + n[b][None, :])
+            share[root[a][:, None] == root[b][None, :]] = 1
+            may = share <= (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+            if likeliest:
+                may &= np.arange(len(b)) == share.argmin(axis=1)[:, None]
+            i, j = np.nonzero(may)
+            if len(i):
+                yield a[i], b[j]
 
 
 def components(links: DataFrame) -> DataFrame:

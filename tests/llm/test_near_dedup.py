@@ -52,6 +52,24 @@ def test_signatures_estimate_the_weighted_similarity():
         assert abs((a == b).mean() - expected) < 0.05
 
 
+def test_a_document_like_one_copy_only_joins_its_group(spark):
+    rng = random.Random(4)
+    texts: list[str | None] = []
+    for _ in range(12):
+        base = samples.sentence(rng, 200).split()
+        copies = [[*base[:at], "edited", *base[at + 1:]] for at in range(3, 150, 5)]
+        # Shares the edit of the first copy, and is just below the limit of similarity to the others.
+        edge = list(copies[0])
+        for at in (160, 168, 176, 184):
+            edge[at] = "changed"
+        texts += [" ".join(w) for w in [*copies, edge]]
+    size = len(texts) // 12
+    likeness = [_similarity(_shingles(texts[size - 1]), _shingles(t)) >= near_dedup.SIMILARITY for t in texts[:size - 1]]
+    assert likeness == [True] + [False] * (size - 2)
+    found = near_dedup.near_duplicate_classes(samples.documents(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % size for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("block_rows", [near_dedup.BLOCK_ROWS, 4])
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
