@@ -88,6 +88,20 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
     assert all((r["n_links"] > 0) == (r["class_size"] > 1) for r in found)
 
 
+@pytest.mark.parametrize("block_rows", [near_dedup.BLOCK_ROWS, 16])
+def test_pairs_among_many_documents_of_one_template_are_found(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
+    rng = random.Random(6)
+    template = samples.sentence(rng, 165)
+    texts: list[str | None] = []
+    for _ in range(150):
+        own = samples.sentence(rng, 24).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:5], *samples.sentence(rng, 19).split()])]
+    assert _classes(texts[:20]) == {i: i - i % 2 for i in range(20)}
+    found = near_dedup.near_duplicate_classes(samples.documents(spark, list(enumerate(texts))).repartition(4)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_one_document_of_each_class_stays(spark):
     rng = random.Random(3)
     text, other = samples.sentence(rng, 120), samples.sentence(rng, 120)
