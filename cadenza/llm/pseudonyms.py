@@ -26,7 +26,7 @@ CARD = r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
 DATE = r"(?<![\d-])(?:1[789]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 FOUND = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, KEY_ID, IP, PHONE, CARD, DATE))
 # Texts without any of these cannot hold a match.
-HINT = r"@|[0-9]{2}|AKIA|ASIA|(?i:token|password|passwd|secret|key)"
+HINT = r"@|[0-9]{2}|[0-9][.][0-9]|AKIA|ASIA|(?i:token|password|passwd|secret|key)"
 
 # Days in 400 years, after which the calendar repeats, as a product of the sizes of two halves.
 CALENDAR_START, CALENDAR_HALVES = "1700-01-01", (189, 773)
