@@ -1,6 +1,6 @@
 """Keyed pseudonyms for personal data, in the format of the original.
 
-Card numbers, phone numbers, IP addresses, dates, e-mail names and secrets are
+Card, phone and social security numbers, IP addresses, dates, e-mail names and secrets are
 found by pattern and validated. Each is then permuted within its own format by
 a Feistel network: the characters fall into two halves, and in each round one
 half is shifted by a keyed hash of the other. This is a bijection, so equal
@@ -21,10 +21,20 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0
 SECRET = r"(?i:\b(?:token|password|passwd|secret|api[_-]?key|access[_-]?key)\b\s*[=:]\s*[\"']?)[A-Za-z0-9+/_-]{8,}"
 KEY_ID = r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
-PHONE = r"(?<![\d+])\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-CARD = r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
+# With a country code; then North American, French and German numbers as written at home.
+PHONE = (r"(?<![\d+])\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+         r"|(?<![\d+])\+[2-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)"
+         r"|(?<![\d+.-])(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[.-]\d{4}(?![\d-])"
+         r"|(?<![\d+.,-])0[1-9](?:[ .-]\d\d){4}(?![\d-])"
+         r"|(?<![\d+.,-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ -]))\d{5,8}(?![\d-])")
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+CARD = r"(?<![\d-])(?:3[47]\d\d[ -]?\d{6}[ -]?\d{5}|[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\d-])"
+SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
 DATE = r"(?<![\d-])(?:1[789]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-FOUND = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, KEY_ID, IP, PHONE, CARD, DATE))
+DAY_FIRST = r"(?<![\d.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:1[789]|20)\d\d(?!\d|\.\d)"
+MONTH_FIRST = r"(?<![\d/])(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:1[789]|20)\d\d(?![\d/])"
+DATES = {DATE: "yyyy-MM-dd", DAY_FIRST: "dd.MM.yyyy", MONTH_FIRST: "MM/dd/yyyy"}
+FOUND = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, KEY_ID, IP, CARD, SOCIAL, *DATES, PHONE))
 # Texts without any of these cannot hold a match.
 HINT = r"@|[0-9]{2}|[0-9][.][0-9]|AKIA|ASIA|(?i:token|password|passwd|secret|key)"
 
@@ -111,9 +121,21 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code and the first digit of the area code stay, as numbering plans restrict them."""
+    """The country code or leading zero and the digit after it stay, as numbering plans restrict them."""
     digits = _digits(value)
-    return _with_digits(value, F.concat(F.substring(digits, 1, 2), permute_characters(F.substring(digits, 3, 9), key)))
+    stay = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0)) + 1).when(digits.startswith("0"), 2).otherwise(1)
+    return _let(F.struct(digits.alias("digits"), stay.alias("stay")), lambda x: _with_digits(value, F.concat(
+        F.substr(x["digits"], F.lit(1), x["stay"]), permute_characters(F.substr(x["digits"], x["stay"] + 1), key))))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Permute the valid numbers: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    area, group, serial = (F.get(F.split(value, "-"), F.lit(i)).cast("long") for i in range(3))
+    number = ((area - 1 - F.when(area > 666, 1).otherwise(0)) * 99 + group - 1) * 9999 + serial - 1
+    first = lambda n: F.floor(n / (99 * 9999)) + 1
+    return _let(permute_number(number, (898 * 99, 9999), key), lambda n: F.concat_ws(
+        "-", F.lpad((first(n) + F.when(first(n) >= 666, 1).otherwise(0)).cast("string"), 3, "0"),
+        F.lpad((F.floor(n / 9999) % 99 + 1).cast("string"), 2, "0"), F.lpad((n % 9999 + 1).cast("string"), 4, "0")))
 
 
 def _card(value: Column, key: str) -> Column:
@@ -124,20 +146,22 @@ def _card(value: Column, key: str) -> Column:
              lambda new: _with_digits(value, F.concat(new, _check_digit(new))))).otherwise(value))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, form: str, key: str) -> Column:
     start = F.to_date(F.lit(CALENDAR_START))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), start).cast("long")
+    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), start).cast("long")
     new = F.date_add(start, permute_number(day, CALENDAR_HALVES, key).cast("int"))
-    return F.coalesce(F.date_format(new, "yyyy-MM-dd"), value)
+    return F.coalesce(F.date_format(new, form), value)
 
 
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match, by its kind; a value that fails validation stays."""
     is_ = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    return (F.when(is_(EMAIL), _email(found, key)).when(is_(SECRET), _secret(found, key))
-            .when(is_(KEY_ID), F.concat(F.substring(found, 1, 4), permute_characters(F.substr(found, F.lit(5)), key)))
-            .when(is_(IP), _ip(found, key)).when(is_(PHONE), _phone(found, key))
-            .when(is_(CARD), _card(found, key)).when(is_(DATE), _date(found, key)).otherwise(found))
+    out = (F.when(is_(EMAIL), _email(found, key)).when(is_(SECRET), _secret(found, key))
+           .when(is_(KEY_ID), F.concat(F.substring(found, 1, 4), permute_characters(F.substr(found, F.lit(5)), key)))
+           .when(is_(IP), _ip(found, key)).when(is_(CARD), _card(found, key)).when(is_(SOCIAL), _social(found, key)))
+    for pattern, form in DATES.items():
+        out = out.when(is_(pattern), _date(found, form, key))
+    return out.when(is_(PHONE), _phone(found, key)).otherwise(found)
 
 
 def with_pseudonyms(documents: DataFrame, key: str) -> DataFrame:
