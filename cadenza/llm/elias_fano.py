@@ -19,6 +19,8 @@ _POPULATION = _BITS.sum(axis=1).astype(np.uint8)
 _PLACE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8)
 # Steps of a quantised count between a number and its double.
 STEPS = 1024
+# Bits looked up at a time, so that work arrays stay small.
+CHUNK = 32768
 
 
 @dataclass
@@ -49,13 +51,17 @@ class Monotone:
     def _select(self, k: np.ndarray, bit: int) -> np.ndarray:
         """Place of set (or clear) bit number ``k``."""
         before = self.ones if bit else np.arange(len(self.ones)) * 64 - self.ones
+        parts = [self._select_some(k[i:i + CHUNK], before, bit) for i in range(0, len(k), CHUNK)]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+    def _select_some(self, k: np.ndarray, before: np.ndarray, bit: int) -> np.ndarray:
         word = np.searchsorted(before, k, side="right") - 1
         rest = k - before[word]
         parts = (self.high[word] if bit else ~self.high[word]).view(np.uint8).reshape(-1, 8)
-        sums = np.cumsum(_POPULATION[parts], axis=1, dtype=np.int64)
+        sums = np.cumsum(_POPULATION[parts], axis=1, dtype=np.uint8)
         part = (sums <= rest[:, None]).sum(axis=1)
         rows = np.arange(len(k))
-        rest = rest - sums[rows, part] + _POPULATION[parts[rows, part]]
+        rest = rest + _POPULATION[parts[rows, part]] - sums[rows, part]
         return word * 64 + part * 8 + _PLACE[parts[rows, part], rest]
 
     def _low(self, at: np.ndarray) -> np.ndarray:

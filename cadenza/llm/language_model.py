@@ -29,8 +29,8 @@ from cadenza.sources.tables import read_table
 
 # How many occurrences of a word its own frequency weighs among those of its successors.
 WEIGHT = 300.0
-BLOCK_BYTES = 8 * 1024 * 1024
-SHARD_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 3 * 1024 * 1024
+SHARD_BYTES = 4 * 1024 * 1024
 # The pairs of a context with this share of all tokens are spread over the shards; there are at most 1000 such contexts.
 HOT_SHARE = 0.001
 # Codes of the start and the end of a text.
@@ -139,16 +139,17 @@ class Grams:
         cut = lambda sorted_shards: np.searchsorted(sorted_shards, each).astype(np.int32)
         lists = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
         word_cut, context_cut, pair_cut = cut(self.word_shard[self.word_order]), cut(shard[new]), cut(shard)
-        return pa.RecordBatch.from_pydict({
+        sent = pa.RecordBatch.from_pydict({
             "shard": each[:-1].astype(np.int32), "block": np.full(shards, block), "words": lists(word_cut, self.vocabulary[self.word_order].view(np.int64)),
             "word_counts": lists(word_cut, words), "contexts": lists(context_cut, self.vocabulary[first[new]].view(np.int64)),
             "sizes": lists(context_cut, sizes), "successors": lists(pair_cut, self.successor_codes()[self.order].view(np.int32)),
             "pair_counts": lists(pair_cut, pairs)})
+        return sent.filter(pa.array((np.diff(word_cut) > 0) | (np.diff(pair_cut) > 0)))
 
 
 MESSAGES = ("shard int, block long, words array<long>, word_counts array<int>, contexts array<long>, sizes array<int>, "
             "successors array<int>, pair_counts array<int>")
-ANSWERS = "block long, shard int, word_counts array<long>, pair_levels array<short>, new_words long, trie binary"
+ANSWERS = "block long, shard int, word_counts array<long>, pair_levels array<short>, new_words long"
 
 
 def _values(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -174,18 +175,16 @@ def _answer(table: pa.Table) -> pa.Table:
     """One shard: build its trie from the messages of all blocks and look up what they ask for."""
     words, contexts = _values(table["words"], np.uint64), _values(table["contexts"], np.uint64)
     sizes, successors = _values(table["sizes"], np.int32), _values(table["successors"], np.uint32)
-    built = build_trie(words, _values(table["word_counts"], np.int32), contexts, sizes, successors, _values(table["pair_counts"], np.int32))
-    levels = built.to_bytes()
-    trie = PairTrie.map(levels)
-    offsets = lambda name: table[name].combine_chunks().offsets
-    n = len(table)
+    # One block of memory is all that stays of the counts.
+    trie = PairTrie.map(build_trie(words, _values(table["word_counts"], np.int32), contexts, sizes, successors,
+                                   _values(table["pair_counts"], np.int32)).to_bytes())
+    offsets = lambda name: np.concatenate([[0], np.cumsum(table[name].combine_chunks().value_lengths().to_numpy())]).astype(np.int32)
     special = int((trie.word_counts(np.array([BEGIN], np.uint64)) > 0).sum())
-    once = lambda value, other, kind: pa.array([value, *[other] * (n - 1)], kind)
     return pa.table({
         "block": table["block"], "shard": table["shard"],
-        "word_counts": pa.ListArray.from_arrays(offsets("words"), pa.array(trie.word_counts(words))),
-        "pair_levels": pa.ListArray.from_arrays(offsets("successors"), pa.array(trie.pair_levels(contexts, sizes, successors).view(np.int16))),
-        "new_words": once(len(trie.words) - special, 0, pa.int64()), "trie": once(levels, None, pa.binary())})
+        "word_counts": pa.ListArray.from_arrays(pa.array(offsets("words")), pa.array(trie.word_counts(words))),
+        "pair_levels": pa.ListArray.from_arrays(pa.array(offsets("successors")), pa.array(trie.pair_levels(contexts, sizes, successors).view(np.int16))),
+        "new_words": pa.array([len(trie.words) - special, *[0] * (len(table) - 1)], pa.int64())})
 
 
 def hot_contexts(blocks: DataFrame) -> np.ndarray:
