@@ -44,6 +44,7 @@ class Windows:
     gram: int
     by_words: bool
     earlier_only: bool  # a window counts as repeated only if a smaller id holds it too
+    keep_first: bool = False  # or if it also starts earlier in the same text
 
 
 @dataclass
@@ -166,8 +167,9 @@ def repeated_spans(texts: DataFrame, copies: DataFrame, windows: Windows, search
 
     has_hot = wanted.filter(F.size("hot_keys") > 0)
     singles = firsts.join(has_hot, ["id", "h"]).mapInArrow(hashes, "id long, h long, a long, b long, start long")
-    seen = singles.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
-    again = F.col("least") < F.col("id") if windows.earlier_only else F.col("n") > 1
+    place = F.struct("id", "h", "start") if windows.keep_first else F.col("id")
+    seen = singles.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("least"))
+    again = F.col("least") < place if windows.earlier_only or windows.keep_first else F.col("n") > 1
     hot = (singles.join(seen, ["a", "b"]).filter(again)
            .select("id", "h", "start", (F.col("start") + windows.length).alias("end")))
     return (cold.unionByName(hot).groupBy("id", "h")

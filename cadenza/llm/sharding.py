@@ -7,11 +7,15 @@ become. It stops when a node is one shard.
 
 Medians come from histograms of all nodes at once, refined until the bin with
 the cut is light. Only bin sums of at most one node per shard reach the driver.
-Copies of a text stay in one shard, unless they alone outweigh a tenth of it.
+
+Copies of a text stay in one shard, unless they outweigh a whole one. A group of
+copies or a document that is large next to a shard would upset a median, so these
+are placed first, each where there is most room, and the tree fills what is left.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +28,8 @@ DIMENSIONS = ("length", "language", "source")
 BINS = 1024
 # A cut is exact enough when the bytes it may misplace are below this share of a shard.
 TOLERANCE = 0.001
-# Equal texts above this share of a shard are spread over several.
-LARGE_GROUP = 0.1
+# Copies of a text above this share of a shard are placed before the tree is cut; there are at most 100 such groups for each shard.
+HEAVY = 0.01
 ROWS_PER_BLOCK = 200_000
 
 
@@ -56,12 +60,28 @@ def _spread(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(2**31)) / F.lit(float(2**31))
 
 
-def split_tree(points: DataFrame, shards: int) -> DataFrame:
-    """The ``shard`` of each point, known by ``mark`` and ``part``.
+def place_heavy(units: DataFrame, shards: int, target: float) -> tuple[DataFrame, list[float]]:
+    """The ``shard`` of each unit above ``HEAVY``, and the room that then remains in every shard.
+
+    The heaviest comes first and goes where there is most room.
+    """
+    order = Window.orderBy(F.col("weight").desc(), "mark", "part")
+    heavy = units.filter(F.col("weight") > HEAVY * target).select("mark", "part", "weight", F.row_number().over(order).alias("turn"))
+    room, chosen = [(-target, shard) for shard in range(shards)], []
+    for r in heavy.select("turn", "weight").orderBy("turn").collect():
+        free, shard = heapq.heappop(room)
+        chosen.append((r["turn"], shard))
+        heapq.heappush(room, (free + r["weight"], shard))
+    placed = heavy.join(F.broadcast(units.sparkSession.createDataFrame(chosen, "turn int, shard int")), "turn").select("mark", "part", "shard")
+    return placed, [max(0.0, -free) for free, _ in sorted(room, key=lambda x: x[1])]
+
+
+def split_tree(points: DataFrame, room: list[float]) -> DataFrame:
+    """The ``shard`` of each point, known by ``mark`` and ``part``; shard ``i`` gets a share like ``room[i]``.
 
     Points have a ``weight`` and one column from 0 to 1 per dimension.
     """
-    total = points.agg(F.sum("weight")).first()[0] or 0
+    total, shards = points.agg(F.sum("weight")).first()[0] or 0, len(room)
     tolerance = TOLERANCE * total / shards
     nodes = [Node(0, 0, shards)]
     points = points.withColumn("node", F.lit(0))
@@ -77,7 +97,8 @@ def split_tree(points: DataFrame, shards: int) -> DataFrame:
             n.low, n.high = r[f"min_{DIMENSIONS[n.axis]}"], r[f"max_{DIMENSIONS[n.axis]}"] + 1e-9
             n.cut = n.high
             if n.shards > 1:
-                goals[n.number] = r["weight"] * (n.shards // 2) / n.shards
+                left, both = sum(room[n.first:n.first + n.shards // 2]), sum(room[n.first:n.first + n.shards])
+                goals[n.number] = r["weight"] * (left / both if both else 0.5)
         _find_cuts(points, [by_number[k] for k in goals], goals, tolerance)
         side = F.when(F.col("value") >= F.col("cut"), 2).otherwise(1)
         points = _with_nodes(points, nodes).select("mark", "part", "weight", *DIMENSIONS, (F.col("node") * 2 + side).alias("node"))
@@ -137,8 +158,8 @@ def shard_documents(documents: DataFrame, shards: int | None = None, target_byte
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     shards = shards or max(1, round(total / (target_bytes or total or 1)))
 
-    # At most shards / LARGE_GROUP groups can be that large, so they fit a broadcast.
-    large = rows.groupBy("mark").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > LARGE_GROUP * total / shards)
+    # Fewer groups than shards can outweigh one, so they fit a broadcast.
+    large = rows.groupBy("mark").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > total / shards)
     part = F.when(F.col("bytes").isNotNull(), F.xxhash64("doc_id")).otherwise(0)
     rows = rows.join(F.broadcast(large), "mark", "left").withColumn("part", part).drop("bytes")
     units = rows.groupBy("mark", "part").agg(
@@ -147,7 +168,10 @@ def shard_documents(documents: DataFrame, shards: int | None = None, target_byte
     tie = _spread(F.concat_ws("|", "mark", "part")) / 2**20
     units.select("mark", "part", "weight", (F.log2("size") / 40 + tie).alias("length"), (_spread(F.col("lang")) + tie).alias("language"),
                  (_spread(F.col("source")) + tie).alias("source")).write.parquet(f"{folder}/units")
-    placed = split_tree(spark.read.parquet(f"{folder}/units"), shards)
+    units = spark.read.parquet(f"{folder}/units")
+    heavy, room = place_heavy(units, shards, total / shards)
+    light = units.filter(F.col("weight") <= HEAVY * total / shards)
+    placed = heavy.unionByName(split_tree(light, room))
 
     blocks = max(1, count // (ROWS_PER_BLOCK * shards))
     rows = rows.join(placed, ["mark", "part"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))

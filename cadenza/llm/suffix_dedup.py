@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +110,8 @@ class Suffixes:
         return all(np.array_equal(self.eight[a + i], self.eight[b + i]) for i in steps)
 
 
-def repeated_windows(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """Which of the windows that start ``at`` also start elsewhere in ``at``."""
+def repeated_windows(data: np.ndarray, at: np.ndarray, width: int, rank: np.ndarray | None = None) -> np.ndarray:
+    """Which of the windows that start ``at`` also start elsewhere in ``at``; with a ``rank``, where it is lower."""
     for base in sq.BASES:
         suffixes = Suffixes(data, width, base)
         order, equal = suffixes.sort(at)
@@ -118,22 +119,34 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray
         if suffixes.same_bytes(at[order[second]], at[order[second - 1]]):
             out = np.zeros(len(at), bool)
             out[order[second]] = out[order[second - 1]] = True
+            if rank is not None:
+                begins = np.flatnonzero(~equal)
+                least = np.minimum.reduceat(rank[order], begins)
+                out[order] &= rank[order] > np.repeat(least, np.diff(np.append(begins, len(at))))
             return out
     raise ArithmeticError("different windows had equal hashes under every base")
 
 
-def _search(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _search(chunk: pa.Table, keep_first: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = sq.text_bytes(chunk["piece"].combine_chunks())
     counts = np.diff(offsets) - WINDOW_BYTES + 1
     at = sq.ranges(offsets[:-1], counts)
     row = np.repeat(np.arange(len(counts)), counts)
-    found = np.flatnonzero(repeated_windows(data, at, WINDOW_BYTES))
+    rank = None
+    if keep_first:
+        place = np.empty(len(counts), np.int64)
+        place[np.lexsort((chunk["start"].to_numpy(), chunk["h"].to_numpy(), chunk["id"].to_numpy()))] = np.arange(len(counts))
+        rank = place[row] * (int(counts.max(initial=0)) + 1) + at - offsets[row]
+    found = np.flatnonzero(repeated_windows(data, at, WINDOW_BYTES, rank))
     return repeats.merged_ranges(row[found], (at - offsets[row])[found], WINDOW_BYTES)
 
 
-def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, keep_first: bool = False) -> DataFrame:
     """Remove every byte that lies in a 200-byte string starting anywhere else in the corpus.
 
+    With ``keep_first``, each string stays where it occurs first: in the document
+    with the smallest id, at its first place there.
+
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs), ``kept_sha256`` of the remaining bytes,
     and ``kept``, the remaining text without characters that a cut broke.
@@ -147,9 +160,11 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     """
     texts = repeats.keyed_texts(documents)
     copies = repeats.copies_of_texts(texts)
-    windows = repeats.Windows(WINDOW_BYTES, GRAM_BYTES, by_words=False, earlier_only=False)
-    spans = repeats.repeated_spans(texts, copies, windows, _search)
-    found = copies.join(spans, ["id", "h"], "left").select("id", "h", "copies", "spans")
+    windows = repeats.Windows(WINDOW_BYTES, GRAM_BYTES, by_words=False, earlier_only=False, keep_first=keep_first)
+    spans = repeats.repeated_spans(texts, copies, windows, partial(_search, keep_first=keep_first))
+    # Copies of a whole text go, but with ``keep_first`` not the first of them.
+    extra = F.when(F.col("first_id") == F.col("id"), 1).otherwise(F.col("copies")) if keep_first else F.col("copies")
+    found = copies.join(spans, ["id", "h"], "left").select("id", "h", extra.alias("copies"), "spans")
     rows = repeats.keyed_texts(documents, with_row=True)
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
@@ -189,12 +204,12 @@ def byte_repeats_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_bytes(documents: DataFrame) -> DataFrame:
-    """The documents, same columns, with all 200-byte strings that occur more than once cut out.
+    """The documents, same columns, with every 200-byte string left only where it occurs first.
 
     No row is dropped: a text made of repeats only becomes empty. ``n_chars``,
     where present, follows the new text.
     """
-    cut = remove_repeated_bytes(documents).select("row.*", F.col("kept").alias("text"))
+    cut = remove_repeated_bytes(documents, keep_first=True).select("row.*", F.col("kept").alias("text"))
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return cut.select(*[F.col(f"`{c}`") for c in documents.columns])

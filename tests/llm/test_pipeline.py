@@ -25,6 +25,7 @@ def test_each_stage_takes_effect(spark, scratch):
     assert set(kept[0]) == {*range(13), 16, 17, 18}
     assert set(kept[1]) == set(kept[0]) - {12}
     assert passage in kept[1][17] and passage not in kept[2][17] and kept[2][5] == texts[5]
+    assert sum(passage in text for text in kept[2].values()) == 1
     assert "made.up@" not in kept[3][18] and "@example.org now" in kept[3][18]
     assert kept[4] == set(kept[3])
     assert corpus_pipeline.run(spark, scratch).count() == docs.count()

@@ -39,13 +39,17 @@ def _word_windows(texts):
         yield i, len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest()
 
 
-def _byte_windows(texts):
+def _byte_windows(texts, keep_first=False):
     data = [(text or "").encode() for text in texts]
     seen = Counter(hash(d[k:k + 200]) for d in data for k in range(len(d) - 199))
+    first = {}
+    for i, d in enumerate(data):
+        for k in range(len(d) - 199):
+            first.setdefault(hash(d[k:k + 200]), (i, k))
     for i, d in enumerate(data):
         gone = np.zeros(len(d) + 1, bool)
         for k in range(len(d) - 199):
-            if seen[hash(d[k:k + 200])] > 1:
+            if first[hash(d[k:k + 200])] < (i, k) if keep_first else seen[hash(d[k:k + 200])] > 1:
                 gone[k:k + 200] = True
         runs = int((gone[:-1] & ~np.concatenate([[False], gone[:-2]])).sum()) if len(d) else 0
         kept = bytes(b for b, g in zip(d, gone, strict=False) if not g)
@@ -62,6 +66,8 @@ def test_words_and_bytes_equal_direct_comparison(spark, monkeypatch, limit):
     assert sorted(map(tuple, found.collect())) == list(_word_windows(texts))
     found = suffix_dedup.remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert sorted(map(tuple, found.collect())) == list(_byte_windows(texts))
+    found = suffix_dedup.remove_repeated_bytes(docs, keep_first=True).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert sorted(map(tuple, found.collect())) == list(_byte_windows(texts, keep_first=True))
 
 
 def test_suffixes_sort_like_their_bytes():

@@ -120,6 +120,18 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sum(len(s) > 1 for s in by_text.values()) <= 1  # only the large group is spread
 
 
+def test_shards_stay_equal_although_large_groups_of_copies_stay_whole(spark):
+    rng = random.Random(9)
+    texts = [samples.sentence(rng, rng.randint(5, 60)) for _ in range(4000)]
+    for share in (0.9, 0.6, 0.45, 0.3, 0.3, 0.12):  # of a shard of about 130,000 bytes
+        text = samples.sentence(rng, 40)
+        texts += [text] * int(share * 130_000 / len(text))
+    placed = sharding.shard_documents(samples.documents(spark, list(enumerate(texts))), shards=10)
+    sizes = [r["bytes"] for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 10 and max(sizes) <= 1.02 * min(sizes)
+    assert placed.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).filter("n > 1").isEmpty()
+
+
 def test_similar_documents_share_shards(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("some text "), "id").alias("text"),
