@@ -8,6 +8,7 @@ return documents with their original columns. Run it with
 
 from __future__ import annotations
 
+import secrets
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut 200-byte strings that occur more than once out of the texts."""
+    """Leave 200-byte strings that occur more than once only where they occur first."""
     return suffix_dedup.without_repeated_bytes(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put keyed pseudonyms in place of personal data and secrets."""
-    return pseudonyms.with_pseudonyms(docs, spark.conf.get("spark.cadenza.pseudonymKey", "trial key"))
+    """Put keyed pseudonyms in place of personal data and secrets.
+
+    Without a key in ``spark.cadenza.pseudonymKey`` a random one is used and
+    forgotten, so nobody can undo the pseudonyms or link them to another run's.
+    """
+    return pseudonyms.with_pseudonyms(docs, spark.conf.get("spark.cadenza.pseudonymKey", None) or secrets.token_hex(32))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
