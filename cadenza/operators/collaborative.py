@@ -8,16 +8,22 @@ and reused without the model object.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from cadenza.functions.vectors import list_column_to_matrix, matrix_to_list_array
 from cadenza.operators.joins import join_splitting_hot
 from cadenza.operators.neighbors import top_k_neighbors
-from cadenza.sources.tables import stored
+from cadenza.operators.products import top_products
+from cadenza.session import ship_package
 
 # Ratings that one ALS block should hold; MLlib's default is ten blocks whatever the size.
 RATINGS_PER_BLOCK = 1_000_000
@@ -100,6 +106,36 @@ def predict_pairs(pairs: DataFrame, factors: DataFrame) -> DataFrame:
             .withColumn("prediction", dot).drop("_uf", "_tf"))
 
 
+def fold_in(ratings: DataFrame, track_factors: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Factors for users that a model has never seen, from their ratings: ``user_oid, factors``.
+
+    Track factors (``track_id, vec``) stay as they are. A user's factors are the
+    vector ``x`` with the least ``sum((rating - x . v)**2) + reg * n * |x|**2`` over
+    the ``n`` ratings of tracks with factors ``v``, as in a last half-step of the
+    fit. The sums behind the equations are added up before they are shuffled, so
+    one user may have any number of ratings. Users without such ratings give no row.
+    """
+    ship_package(ratings.sparkSession)
+    vec = F.col("vec").cast("array<double>")
+    squares = F.flatten(F.transform(vec, lambda x: F.transform(vec, lambda y: x * y)))
+    right = F.transform(vec, lambda x: x * F.col("rating"))
+    sums = (join_splitting_hot(ratings.select("user_oid", "track_id", "rating"), track_factors, ["track_id"], "inner")
+            .groupBy("user_oid").agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(array_to_vector(F.concat(squares, right))).alias("sums"))
+            .select("user_oid", "n", vector_to_array("sums").alias("sums")))
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table, n = list_column_to_matrix(batch["sums"]), batch["n"].to_numpy()
+            rank = math.isqrt(table.shape[1])  # rank * rank squares and rank right sides
+            left = table[:, :rank * rank].reshape(-1, rank, rank) + reg * n[:, None, None] * np.eye(rank)
+            found = np.linalg.solve(left, table[:, rank * rank:, None])[:, :, 0]
+            yield pa.RecordBatch.from_arrays([batch["user_oid"], matrix_to_list_array(found)], names=["user_oid", "factors"])
+
+    return sums.mapInArrow(solve, "user_oid string, factors array<double>")
+
+
 def rating_mse(predictions: DataFrame, train_mean: float) -> DataFrame:
     """``n_test, mse, baseline_mse``: the model's error next to always predicting the training mean."""
     return predictions.agg(
@@ -108,43 +144,33 @@ def rating_mse(predictions: DataFrame, train_mean: float) -> DataFrame:
         F.avg(F.pow(F.col("rating") - F.lit(train_mean), 2)).alias("baseline_mse"))
 
 
-def ranked_lists(recommend: Callable[[int], DataFrame], n: int, owner_col: str, owner_key: DataFrame,
-                 item_field: str, item_key: DataFrame, out_owner: str, out_item: str) -> DataFrame:
+def ranked_lists(owners: DataFrame, items: DataFrame, n: int, owner_key: DataFrame, item_key: DataFrame) -> DataFrame:
     """The ``n`` best items of each owner as ranked rows with the original keys.
 
-    ``recommend(size)`` gives MLlib's nested lists. Equal scores are ordered
-    by key, so the lists are fetched longer than ``n``, and longer again while
-    a tie with place ``n`` could reach beyond their end.
+    ``owners`` and ``items`` are factor tables of a model (``id, features``).
+    Each key table has an ``id`` and one column with the key. Equal scores are
+    ordered by id, so the ids of items must be in the order of their keys, as
+    those of ``encode_ids`` are.
     """
-    size, lists = n + 10, F.col("recommendations")
-    while True:
-        recs = stored(recommend(size), "recommendation-lists")
-        open_tie = F.get(lists, F.lit(n - 1))["rating"] == F.get(lists, F.lit(size - 1))["rating"]
-        if recs.filter(open_tie).isEmpty():
-            break
-        size *= 2
-    flat = recs.select(owner_col, F.explode("recommendations").alias("r")).select(
-        owner_col, F.col(f"r.{item_field}").alias("_item"), F.col("r.rating").alias("score"))
-    flat = flat.join(owner_key, owner_col).join(item_key, "_item")
-    w = Window.partitionBy(out_owner).orderBy(F.col("score").desc(), F.col(out_item).asc())
-    return (flat.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-            .select(out_owner, "rank", out_item, "score"))
+    owner, item = (next(c for c in keys.columns if c != "id") for keys in (owner_key, item_key))
+    asked = owners.join(owner_key, "id").select(F.col(owner).alias("id"), F.col("features").alias("vec"))
+    top = top_products(asked, items.select("id", F.col("features").alias("vec")), n)
+    return (top.join(item_key.withColumnRenamed("id", "item"), "item")
+            .select(F.col("query").alias(owner), "rank", item, "score"))
 
 
 def _user_keys(mapping: DataFrame) -> DataFrame:
-    return mapping.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"),
-                                                          F.col("key").alias("user_oid"))
+    return mapping.filter(F.col("kind") == "user").select("id", F.col("key").alias("user_oid"))
 
 
-def _track_keys(mapping: DataFrame, id_name: str = "item_id") -> DataFrame:
-    return mapping.filter(F.col("kind") == "track").select(F.col("id").alias(id_name),
-                                                           F.col("key").cast("long").alias("track_id"))
+def track_keys(mapping: DataFrame) -> DataFrame:
+    """``id`` and ``track_id`` of every track in the mapping."""
+    return mapping.filter(F.col("kind") == "track").select("id", F.col("key").cast("long").alias("track_id"))
 
 
 def recommend_for_users(model: ALSModel, mapping: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` tracks per user: ``user_oid, rank, track_id, score``; rated tracks are kept."""
-    return ranked_lists(model.recommendForAllUsers, n, "user_id", _user_keys(mapping), "item_id",
-                        _track_keys(mapping, "_item"), "user_oid", "track_id")
+    return ranked_lists(model.userFactors, model.itemFactors, n, _user_keys(mapping), track_keys(mapping))
 
 
 def recommendation_lists(model: ALSModel, mapping: DataFrame, n: int = 10) -> DataFrame:
@@ -166,15 +192,13 @@ def unnest_recommendations(lists: DataFrame) -> DataFrame:
 
 def recommend_for_items(model: ALSModel, mapping: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` users per track: ``track_id, rank, user_oid, score``."""
-    users = _user_keys(mapping).withColumnRenamed("user_id", "_item")
-    return ranked_lists(model.recommendForAllItems, n, "item_id", _track_keys(mapping), "user_id", users, "track_id", "user_oid")
+    return ranked_lists(model.itemFactors, model.userFactors, n, track_keys(mapping), _user_keys(mapping))
 
 
 def recommend_for_subset(model: ALSModel, mapping: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` tracks for the users in ``users`` (column ``user_oid``) only."""
-    ids = _user_keys(mapping).join(users.select("user_oid").distinct(), "user_oid")
-    return ranked_lists(lambda size: model.recommendForUserSubset(ids.select("user_id"), size), n, "user_id",
-                        _user_keys(mapping), "item_id", _track_keys(mapping, "_item"), "user_oid", "track_id")
+    chosen = _user_keys(mapping).join(users.select("user_oid").distinct(), "user_oid")
+    return ranked_lists(model.userFactors, model.itemFactors, n, chosen, track_keys(mapping))
 
 
 def interactions(requests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import collaborative as CF
 from cadenza.operators import ratings as RT
 from cadenza.operators.joins import join_splitting_hot
+from cadenza.operators.products import top_products
 from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
 from cadenza.sources.tables import read_table, stored, table_path
 
@@ -268,6 +269,51 @@ def fit_interactions(pairs: DataFrame, folder: str) -> tuple[DataFrame, DataFram
                         .select(F.col("filename").alias("key"), vec), f"{folder}/track_factors"))
 
 
+def model_before(spark: SparkSession, data_dir: str, fitted_until: str) -> tuple[str, RatingModel]:
+    """The rating model of all users but those who joined at or after ``fitted_until``.
+
+    Fitted once for the present tables. Also returns the folder that holds the
+    pairs of the ``newcomers`` who are left out.
+    """
+    tables = [table_path(data_dir, "track_ratings"), table_path(data_dir, "app_users")]
+
+    def build(folder: str) -> str:
+        prepared = prepared_ratings(spark, data_dir)
+        split = spark.read.parquet(f"{prepared}/split")
+        new = stored(read_table(spark, data_dir, "app_users").filter(F.col("created_at") >= F.lit(fitted_until).cast("timestamp"))
+                     .select("user_oid").distinct(), "new-users")
+        write_table(split.join(new, "user_oid", "left_semi"), f"{folder}/newcomers")
+        write_table(split.join(new, "user_oid", "left_anti"), f"{folder}/split")
+        write_table(spark.read.parquet(f"{prepared}/mapping"), f"{folder}/mapping")
+        fit_rating_model(spark, folder, f"{folder}/model")
+        return folder
+
+    folder = once(spark, "als-before", tables, [fitted_until], build, lambda spark, folder: folder)
+    return folder, RatingModel.load(spark, f"{folder}/model")
+
+
+def recommend_for_new_users(spark: SparkSession, data_dir: str, fitted_until: str = "2026-01-01 00:00:00", n: int = 10) -> DataFrame:
+    """Top ``n`` tracks for users who joined after the model was fitted, from their first ratings.
+
+    The stored model isn't changed: the new users' factors are solved for fixed
+    track factors and written next to their error on held-out ratings.
+    """
+    folder, fitted = model_before(spark, data_dir, fitted_until)
+    pairs, factors = spark.read.parquet(f"{folder}/newcomers"), fitted.table(spark, "factors")
+    tracks = factors.filter("kind = 'track'").select(F.col("key").cast("long").alias("track_id"), F.col("factors").alias("vec"))
+    out = run_folder(spark, "new-users")
+    users = write_table(CF.fold_in(pairs.filter("side = 'train'"), tracks), f"{out}/factors")
+    both = factors.filter("kind = 'track'").select("kind", "key", F.col("factors").cast("array<double>").alias("factors")).unionByName(
+        users.select(F.lit("user").alias("kind"), F.col("user_oid").alias("key"), "factors"))
+    test = pairs.filter("side = 'test'").select("user_oid", "track_id", "rating")
+    error = write_table(CF.rating_mse(CF.predict_pairs(test, both), fitted.train_mean), f"{out}/test_error").first()
+    log.info("new users: held-out MSE %s (training mean %s) on %d pairs", error["mse"], error["baseline_mse"], error["n_test"])
+    top = top_products(users.select(F.col("user_oid").alias("id"), F.col("factors").alias("vec")),
+                       fitted.model().itemFactors.select("id", F.col("features").alias("vec")), n)
+    keys = CF.track_keys(fitted.table(spark, "mapping")).withColumnRenamed("id", "item")
+    return top.join(keys, "item").select(F.col("query").alias("user_oid"), "rank", "track_id", F.col("score").cast("double").alias("score"))
+
+
 def recommend_from_interactions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ``n`` tracks for every user who chose one, learned from their choices alone.
 
@@ -281,8 +327,8 @@ def recommend_from_interactions(spark: SparkSession, data_dir: str, n: int = 10)
     folder = run_folder(spark, "interaction-model")
     fit_interactions(pairs, folder)
     users, tracks = (spark.read.parquet(f"{folder}/{name}") for name in ("users", "tracks"))
-    return CF.ranked_lists(ALSModel.load(f"{folder}/als_model").recommendForAllUsers, n, "user_id", users, "item_id",
-                           tracks.withColumnRenamed("item_id", "_item"), "user_oid", "filename")
+    model = ALSModel.load(f"{folder}/als_model")
+    return CF.ranked_lists(model.userFactors, model.itemFactors, n, users.withColumnRenamed("user_id", "id"), tracks.withColumnRenamed("item_id", "id"))
 
 
 def ingest_ratings_feedback(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

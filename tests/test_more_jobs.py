@@ -59,17 +59,6 @@ def test_no_login_or_rating_is_too_late(spark, scratch):
     assert {(r["user_oid"], r["rating"]) for r in S.current_ratings(spark, f"{scratch}/ro").collect()} == {("u", 3.0), ("v", 4.0)}
 
 
-def test_ties_beyond_the_last_place_go_to_the_smaller_key(spark):
-    keys = spark.createDataFrame([(i, 100 - i) for i in range(60)], "_item int, track_id long")
-    users = spark.createDataFrame([(0, "u")], "user_id int, user_oid string")
-
-    def recommend(size):  # all scores are equal, and the list starts with the largest keys
-        return spark.createDataFrame([(0, [(i, 1.0) for i in range(min(size, 60))])],
-                                     "user_id int, recommendations array<struct<item_id:int, rating:float>>")
-    top = CF.ranked_lists(recommend, 3, "user_id", users, "item_id", keys, "user_oid", "track_id")
-    assert [r["track_id"] for r in top.orderBy("rank").collect()] == [41, 42, 43]
-
-
 def test_coverage_counts_names_that_answers_list(spark):
     a = spark.createDataFrame([("1", "a", 0, T0), ("2", "b", 0, T0), ("3", "c", 0, T0), ("4", "d", 1, T0), ("5", None, 2, T0)],
                               "oid string, filename string, cluster int, extracted_at timestamp")
