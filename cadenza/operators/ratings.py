@@ -198,6 +198,24 @@ def encode_ids(events: DataFrame) -> DataFrame:
     return users.unionByName(tracks)
 
 
+def new_ids(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Ids for the users and tracks of ``events`` that the mapping ``known`` doesn't hold yet: ``kind, key, id``.
+
+    They go on where the ids of each kind end, without gaps, so that ``known``
+    and the result together are again a mapping like that of ``encode_ids``.
+    """
+    both = events.select("user_oid", F.col("track_id").cast("string").alias("track_id")).distinct().select(F.explode(F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("user_oid").alias("key")),
+        F.struct(F.lit("track").alias("kind"), F.col("track_id").alias("key")))).alias("entry"))
+    fresh = both.select("entry.*").filter("key is not null").join(known, ["kind", "key"], "left_anti")
+    places = dense_ids(fresh.select(F.struct("kind", "key").alias("entry")), "entry").select("entry.*", "id")
+    # One row per kind.
+    first = places.groupBy("kind").agg(F.min("id").alias("first"))
+    used = known.groupBy("kind").agg((F.max("id") + 1).alias("used"))
+    shift = F.broadcast(first.join(used, "kind", "left").select("kind", (F.coalesce("used", F.lit(0)) - F.col("first")).alias("shift")))
+    return places.join(shift, "kind").select("kind", "key", (F.col("id") + F.col("shift")).cast("int").alias("id"))
+
+
 def merge_current(current: DataFrame | None, events: DataFrame) -> DataFrame:
     """Upsert new events into a current-ratings table.
 

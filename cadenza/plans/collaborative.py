@@ -8,6 +8,7 @@ side. Both run once for a state of the input table and store what they make.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from dataclasses import dataclass
 
@@ -138,6 +139,42 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{prepared_ratings(spark, data_dir)}/mapping")
 
 
+ID_MAPPING = "kind string, key string, id int, added_in date"
+
+
+def extend_mapping(events: DataFrame, folder: str, added_in: datetime.date) -> DataFrame:
+    """Add the unknown keys of a batch of events to the mapping stored in ``folder`` and return all of it.
+
+    Ids given before never change, so models fitted with them stay usable.
+    Running a batch again finds no unknown key and writes nothing.
+    """
+    spark = events.sparkSession
+    spark.createDataFrame([], ID_MAPPING).write.mode("append").parquet(folder)
+    known = spark.read.schema(ID_MAPPING).parquet(folder)
+    added = stored(RT.new_ids(events, known.drop("added_in")).withColumn("added_in", F.lit(added_in)), "new-ids")
+    if added.isEmpty():
+        return known
+    added.write.mode("append").parquet(folder)
+    return spark.read.schema(ID_MAPPING).parquet(folder)
+
+
+def extend_id_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of users and tracks, given month by month as their first rating arrived.
+
+    The mapping is saved after every month.
+    """
+    events = _events(spark, data_dir).select("user_oid", "track_id", "received_at")
+    month = F.trunc("received_at", "month")
+    months = sorted(r["month"] for r in events.select(month.alias("month")).distinct().collect())
+    folder = f"{run_folder(spark, 'id-mapping')}/mapping"
+    mapping = spark.createDataFrame([], ID_MAPPING)
+    for start in months:
+        # A plain range of times reaches the scan, unlike a condition on the month.
+        inside = (F.col("received_at") >= F.lit(start).cast("timestamp")) & (F.col("received_at") < F.add_months(F.lit(start), 1).cast("timestamp"))
+        mapping = extend_mapping(events.filter(inside), folder, start)
+    return mapping
+
+
 # --------------------------------------------------------------------------- model queries
 
 

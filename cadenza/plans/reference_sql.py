@@ -46,6 +46,7 @@ REFERENCE_SQL = {
     "register_signups": "register_signups.sql",
     "audit_login_attempts": "audit_login_attempts.sql",
     "streaming_login_audit": "audit_login_attempts.sql",
+    "streaming_login_alerts": "login_alerts.sql",
     "login_failures_by_user": "login_failures_by_user.sql",
     "duplicate_usernames": "duplicate_usernames.sql",
     "precompute_track_neighbors": "track_neighbors.sql",

@@ -14,11 +14,15 @@ and audited logins need no state for that, so no row is ever too late for them.
 
 from __future__ import annotations
 
+import datetime
 import time
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
 from cadenza.operators import accounts as A
@@ -173,6 +177,55 @@ def audited_logins(spark: SparkSession, out_dir: str) -> DataFrame:
     return newest_per_key(read_batches(spark, out_dir), ["attempt_id"])
 
 
+def login_alerts(attempts: DataFrame, users: DataFrame, out_dir: str, checkpoint: str, min_failures: int = 3,
+                 max_gap: datetime.timedelta = datetime.timedelta(days=7), lateness: str = "1 day",
+                 available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Raise one alert per burst of failed logins for a name, as soon as it has ``min_failures``.
+
+    Failures of a name belong to one burst as long as each comes at most
+    ``max_gap`` after the one before. ``users`` is a static table. A name is kept
+    in the state until its burst can't go on any more. Attempts must arrive in
+    the order of time, except within ``lateness`` of one micro-batch; a row that is
+    logged twice counts once if its copy arrives next to it.
+    """
+    accounts = users.select("username", "password_digest").distinct()
+    failures = (attempts.filter("username is not null").withWatermark("attempted_at", lateness)
+                .join(accounts, ["username", "password_digest"], "left_anti")
+                .select("username", "attempt_id", "attempted_at", F.unix_micros("attempted_at").alias("at")))
+    gap = max_gap // datetime.timedelta(microseconds=1)
+
+    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        count, started, last, seen = state.get if state.exists else (0, 0, -gap - 1, [])
+        rows, alerts = pd.concat(parts)[["at", "attempt_id"]].drop_duplicates("attempt_id").sort_values(["at", "attempt_id"]), []
+        for at, attempt in rows.itertuples(index=False):
+            if attempt in seen:
+                continue
+            if not count or at - last > gap:
+                count, started = 0, at
+            count += 1
+            seen = [*seen, attempt] if at == last else [attempt]
+            last = at
+            if count == min_failures:
+                alerts.append((key[0], started, at))
+        state.update((count, int(started), int(last), [int(x) for x in seen]))
+        state.setTimeoutTimestamp((int(last) + gap) // 1000 + 1)
+        yield pd.DataFrame(alerts, columns=["username", "started_at", "alerted_at"])
+
+    alerts = failures.groupBy("username").applyInPandasWithState(
+        follow, "username string, started_at long, alerted_at long", "n long, started long, last long, seen array<long>",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    alerts = alerts.select("username", F.timestamp_micros("started_at").alias("started_at"), F.timestamp_micros("alerted_at").alias("alerted_at"))
+    return _start(alerts.writeStream.foreachBatch(_versioned_writer(out_dir)).option("checkpointLocation", checkpoint), available_now, wait)
+
+
+def raised_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every alert the stream has raised."""
+    return read_batches(spark, out_dir).drop("batch_id")
+
+
 def request_answers(requests: DataFrame, assignments: DataFrame, out_dir: str, checkpoint: str,
                     n: int = 10, available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Answer requests as they arrive from the stored cluster assignments.

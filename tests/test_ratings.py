@@ -79,6 +79,21 @@ def test_dense_ids_are_zero_to_n_and_stable(spark, sf001):
     assert sorted(map(tuple, ids)) == sorted(map(tuple, again))
 
 
+def test_ids_given_once_never_change(spark, sf001, scratch):
+    events = spark.read.parquet(f"{sf001}/track_ratings.parquet").select("user_oid", "track_id")
+    early = events.filter("hash(user_oid) % 2 = 0 and track_id % 2 = 0")
+    days = [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
+    first = sorted(map(tuple, PCF.extend_mapping(early, f"{scratch}/ids", days[0]).collect()))
+    assert sorted(map(tuple, PCF.extend_mapping(early, f"{scratch}/ids", days[1]).collect())) == first
+    both = sorted(map(tuple, PCF.extend_mapping(events, f"{scratch}/ids", days[1]).collect()))
+    assert set(first) < set(both)
+    for kind in ("user", "track"):
+        ids = sorted(r[2] for r in both if r[0] == kind)
+        assert ids == list(range(len(ids)))
+        assert max(r[2] for r in first if r[0] == kind) < min(r[2] for r in both if r[0] == kind and r[3] == days[1])
+    assert {r[:2] for r in both} == {tuple(r)[:2] for r in RT.encode_ids(events).collect()}
+
+
 def test_approx_distinct_raters_error(spark, sf001):
     ev = spark.read.parquet(f"{sf001}/track_ratings.parquet")
     exact = {r[0]: r[1] for r in ev.filter(F.col("user_oid").isNotNull()).groupBy("track_id")

@@ -51,7 +51,7 @@ QUERIES = {
 }
 
 # Queries stated by SQL that run as streams are checked with the entry points.
-STREAMED = {"streaming_latest_ratings", "streaming_hourly_track_ratings", "streaming_login_audit"}
+STREAMED = {"streaming_latest_ratings", "streaming_hourly_track_ratings", "streaming_login_audit", "streaming_login_alerts"}
 
 
 def test_every_reference_sql_has_a_query():

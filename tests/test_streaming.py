@@ -40,6 +40,24 @@ def test_latest_and_hourly_survive_restarts(spark, scratch):
     assert sum(n for n, _ in hours.values()) == 5
 
 
+def test_each_burst_of_failures_is_reported_once(spark, scratch):
+    """Made-up logins: restarts lie inside bursts, copies are logged next to their first row."""
+    users = spark.createDataFrame([("ann", "right"), ("bob", "right")], "username string, password_digest string")
+    day = lambda d: T0 + dt.timedelta(days=d)
+    chunks = [
+        [(1, "ann", "x", day(0)), (1, "ann", "x", day(0)), (2, "ann", None, day(1)), (3, "bob", "x", day(1)), (4, None, "x", day(1))],
+        [(5, "ann", "right", day(2)), (6, "ann", "x", day(8)), (7, "ann", "x", day(9)), (8, "bob", "x", day(8.5)), (9, "bob", "x", day(9))],
+        [(10, "ann", "x", day(30)), (11, "ann", "x", day(30)), (12, "eve", "right", day(30)), (13, "bob", "x", day(15))][:3],
+        [(14, "ann", "x", day(37)), (15, "eve", "x", day(38)), (16, "eve", "x", day(39))],
+    ]
+    for rows in chunks:
+        part = spark.createDataFrame(rows, "attempt_id long, username string, password_digest string, attempted_at timestamp")
+        part.write.mode("append").parquet(f"{scratch}/in")
+        S.login_alerts(S.file_stream(spark, f"{scratch}/in", part.schema), users, f"{scratch}/out", f"{scratch}/progress")
+    found = sorted(map(tuple, S.raised_alerts(spark, f"{scratch}/out").collect()))
+    assert found == [("ann", day(0), day(8)), ("ann", day(30), day(37))]
+
+
 def test_a_replayed_batch_counts_once(spark, scratch):
     for batch_id, rows in ((0, 3), (1, 2), (1, 2)):
         S._versioned_writer(scratch)(spark.range(rows), batch_id)
