@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 from cadenza.functions.columns import FEATURE_DIM, is_valid_vector
 from cadenza.operators import clustering as C
 from cadenza.operators import featurestore as FS
+from cadenza.operators.quantiles import position_quantiles
 from cadenza.operators.joins import join_splitting_hot
 from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
 from cadenza.sources.tables import read_table, stored, table_path
@@ -394,17 +395,9 @@ def export_cluster_listing(spark: SparkSession, data_dir: str, out_dir: str | No
     return export_results(listing, out, fmt=fmt, partition_by=["cluster"])
 
 
-def feature_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentiles of every vector position.
-
-    Each position's values are summarised by a mergeable quantile sketch per
-    task and combined per position, so no position's values are gathered.
-    ``accuracy`` 1000 bounds the rank error by 0.1% of the count, ten times
-    tighter than needed, while keeping each of the 25,822 sketches small.
-    """
-    docs = FS.valid_documents(read_table(spark, data_dir, "track_features"))
-    cells = docs.select(F.posexplode("features").alias("pos", "v"))
-    q = F.percentile_approx("v", [0.05, 0.5, 0.95], accuracy)
-    return (cells.groupBy("pos").agg(q.alias("q"))
-            .select(F.col("pos").cast("int").alias("pos"), F.col("q")[0].alias("p05"),
-                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")))
+def feature_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5th, 50th and 95th percentiles of every vector position, with ranks within 1% of the count."""
+    stored_docs = read_table(spark, data_dir, "track_features")
+    # The number of stored documents, valid or not, comes from the files' footers.
+    found = position_quantiles(FS.valid_documents(stored_docs), [0.05, 0.5, 0.95], rows=stored_docs.count())
+    return found.select("pos", *[F.get("values", F.lit(i)).alias(name) for i, name in enumerate(("p05", "p50", "p95"))])
