@@ -307,9 +307,12 @@ def stats_cost(st: ClusterStats) -> float:
 def bisecting_mllib(points: DataFrame, k: int = 5, seed: int = 42, vec_col: str = "scaled"):
     """MLlib bisecting k-means on an array column; returns the model."""
     vec = points.select(array_to_vector(F.col(vec_col)).alias("_vec"))
-    return BisectingKMeans(featuresCol="_vec", predictionCol="_cluster", k=k, seed=seed).fit(vec)
+    return BisectingKMeans(featuresCol="_vec", predictionCol="_cluster", k=k, seed=seed, maxIter=BISECTING_ROUNDS).fit(vec)
 
 
+# MLlib runs all of these rounds at every split; those that follow the last split settle the rest.
+BISECTING_ROUNDS = 5
+
 # Ways to place the starting centres before Lloyd rounds.
 STARTS = ("kmeans||", "bisecting")
 

@@ -107,12 +107,13 @@ def fit_and_scale(spark: SparkSession, docs: DataFrame, folder: str,
     """Fit the scaler on valid documents and store their scaled vectors."""
     valid = FS.valid_documents(docs, dim).select(*POINT_COLUMNS, "features")
     model = C.fit_scaler(valid)
-    model.write().save(f"{folder}/scaler_model")
     bounds = C.bounds_of(model)
-    write_table(bounds.to_frame(spark), f"{folder}/scaler_stats")
     pts = C.point_keys(valid, "oid")
-    scaled = write_table(C.scale_rows(pts, bounds, keep=POINT_COLUMNS + ["_key"]), f"{folder}/scaled")
-    return ScaledStore(folder, bounds, scaled.count())
+    n_points, _, _ = run_concurrently(
+        lambda: write_table(C.scale_rows(pts, bounds, keep=POINT_COLUMNS + ["_key"]), f"{folder}/scaled").count(),
+        lambda: write_table(bounds.to_frame(spark), f"{folder}/scaler_stats"),
+        lambda: model.write().save(f"{folder}/scaler_model"))
+    return ScaledStore(folder, bounds, n_points)
 
 
 def check_documents(docs: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
