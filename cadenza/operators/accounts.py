@@ -47,15 +47,13 @@ def new_accounts(decisions: DataFrame) -> DataFrame:
 
 
 def register_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decisions per form and the registry with accepted accounts appended.
+    """Decisions per form, and the accounts to append to the registry.
 
-    Existing registry rows are returned unchanged, even where they already
+    Existing registry rows are never written again, even where they already
     repeat a name. The forms are decided once and stored.
     """
     decisions = stored(signup_decisions(signups, users), "signup-decisions")
-    registry = users.select("user_oid", "username", "password_digest", "created_at") \
-        .unionByName(new_accounts(decisions))
-    return decisions.select("signup_id", "username", "accepted", "reason"), registry
+    return decisions.select("signup_id", "username", "accepted", "reason"), new_accounts(decisions)
 
 
 def audit_login_attempts(attempts: DataFrame, users: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from cadenza.sources.tables import read_table
 
 
 def register_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide every sign-up form and write the registry with new accounts appended."""
-    users = read_table(spark, data_dir, "app_users")
-    decisions, registry = A.register_signups(read_table(spark, data_dir, "signup_forms"), users)
-    write_table(registry, f"{run_folder(spark, 'accounts')}/app_users")
+    """Decide every sign-up form and write the accepted accounts, in the form of registry rows.
+
+    The registry's own files stay as they are; readers take both folders together.
+    """
+    decisions, added = A.register_signups(read_table(spark, data_dir, "signup_forms"), read_table(spark, data_dir, "app_users"))
+    write_table(added, f"{run_folder(spark, 'accounts')}/app_users_added")
     return decisions
 
 

@@ -21,7 +21,7 @@ from cadenza.operators import ratings as RT
 from cadenza.operators.joins import join_splitting_hot
 from cadenza.operators.products import top_products
 from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
-from cadenza.sources.tables import read_table, stored, table_path
+from cadenza.sources.tables import id_table, read_table, stored, table_path
 
 log = logging.getLogger(__name__)
 
@@ -238,10 +238,11 @@ def _requesting_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_requests").select("user_oid").distinct()
 
 
-def recommend_for_subset(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Top ``n`` tracks for the users who sent recommendation requests."""
+def recommend_for_subset(spark: SparkSession, data_dir: str, n: int = 10, users: list[str] | None = None) -> DataFrame:
+    """Top ``n`` tracks for the given ``users``, or for all who sent recommendation requests."""
     m = rating_model(spark, data_dir)
-    return CF.recommend_for_subset(m.model(), m.table(spark, "mapping"), _requesting_users(spark, data_dir), n)
+    chosen = _requesting_users(spark, data_dir) if users is None else id_table(spark, users, "user_oid", "string")
+    return CF.recommend_for_subset(m.model(), m.table(spark, "mapping"), chosen, n)
 
 
 def unnest_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.operators import featurestore as FS
 from cadenza.operators import recommend as R
 from cadenza.plans.clustering import clustering
-from cadenza.plans.workspace import run_folder, write_table
-from cadenza.sources.tables import read_table
+from cadenza.plans.workspace import once, run_folder, write_table
+from cadenza.sources.tables import read_table, table_path
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +36,19 @@ def same_cluster_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.same_cluster_tracks(_requests(spark, data_dir), run.assignments(spark))
 
 
+def usable_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names with a usable vector; the vectors are read once for the present feature store."""
+    def build(folder: str) -> str:
+        names = FS.valid_documents(read_table(spark, data_dir, "track_features")).select("filename").distinct()
+        write_table(names, f"{folder}/names")
+        return folder
+    folder = once(spark, "usable-names", [table_path(data_dir, "track_features")], [], build, lambda spark, folder: folder)
+    return spark.read.parquet(f"{folder}/names")
+
+
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each request as ok, no_selection or no_recommendation."""
-    usable = FS.valid_documents(read_table(spark, data_dir, "track_features")).select("filename")
-    return R.request_status(_requests(spark, data_dir), usable)
+    return R.request_status(_requests(spark, data_dir), usable_names(spark, data_dir))
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -60,5 +69,4 @@ def lookup_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: requests, users and how many were answered or not, and why."""
-    usable = FS.valid_documents(read_table(spark, data_dir, "track_features")).select("filename")
-    return R.request_outcomes_daily(_requests(spark, data_dir), usable)
+    return R.request_outcomes_daily(_requests(spark, data_dir), usable_names(spark, data_dir))

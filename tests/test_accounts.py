@@ -21,12 +21,12 @@ def test_signups_first_wins_and_names_are_case_sensitive(spark):
         [(1, "u1", "x", T0), (2, "u2", "x", T0), (3, "u2", "y", T0), (4, "U2", "z", T0), (5, "", "x", T0),
          (6, None, "x", T0), (7, "u9", None, T0)],
         "signup_id long, username string, password_digest string, submitted_at timestamp")
-    decisions, registry = A.register_signups(forms, users(spark))
+    decisions, added = A.register_signups(forms, users(spark))
     got = {r["signup_id"]: (r["accepted"], r["reason"]) for r in decisions.collect()}
     assert got == {1: (False, "exists"), 2: (True, None), 3: (False, "duplicate"), 4: (True, None),
                    5: (False, "invalid"), 6: (False, "invalid"), 7: (False, "invalid")}
-    names = sorted(r["username"] for r in registry.collect())
-    assert names == sorted([" Bob", "U2", "bob", "u1", "u1", "u2"])
+    assert sorted(r["username"] for r in added.collect()) == ["U2", "u2"]
+    assert added.columns == users(spark).columns
 
 
 def test_login_needs_both_fields_and_takes_smallest_account(spark):

@@ -95,6 +95,8 @@ def test_top_users_per_track(spark, sf001, factors):
 
 def test_subset_lists_equal_full_lists(spark, sf001):
     subset = sorted(map(tuple, PCF.recommend_for_subset(spark, sf001).collect()))
+    one = subset[0][0]
+    assert sorted(map(tuple, PCF.recommend_for_subset(spark, sf001, users=[one, "nobody"]).collect())) == [r for r in subset if r[0] == one]
     everyone = PCF.recommend_for_users(spark, sf001)
     requesters = read_table(spark, sf001, "track_requests").select("user_oid").distinct()
     expect = sorted(map(tuple, everyone.join(requesters, "user_oid", "left_semi").collect()))
