@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import collaborative as CF
 from cadenza.operators import ratings as RT
+from cadenza.operators.intervals import mean_intervals
 from cadenza.operators.joins import join_splitting_hot
 from cadenza.operators.products import top_products
 from cadenza.plans.workspace import once, run_concurrently, run_folder, write_table
@@ -222,6 +223,18 @@ def rating_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return CF.rating_mse(m.table(spark, "predictions"), m.train_mean)
 
 
+def rating_error_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Held-out errors of the model and of the training mean, and how much the model gains, each with its margin.
+
+    If the interval of ``gain`` lies above zero, the model is better than the
+    mean by more than chance explains.
+    """
+    m = rating_model(spark, data_dir)
+    model, mean = (F.pow(F.col("rating") - guess, 2) for guess in (F.col("prediction"), F.lit(m.train_mean)))
+    errors = m.table(spark, "predictions").select("user_oid", model.alias("model"), mean.alias("mean"), (mean - model).alias("gain"))
+    return mean_intervals(errors, "user_oid", ["model", "mean", "gain"], level)
+
+
 def recommend_for_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` highest-scoring tracks for every user."""
     m = rating_model(spark, data_dir)
