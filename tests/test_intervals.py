@@ -32,6 +32,18 @@ def test_intervals_hold_the_true_mean_as_often_as_stated(spark):
     assert [tuple(r) for r in intervals.mean_intervals(empty, "user", ["m"]).collect()] == [("m", 0, None, None, None)]
 
 
+def test_classes_of_users_add_up_to_the_comparison(spark, sf001):
+    whole = {r["method"]: (r["n_users"], r["n_hits"]) for r in personal.compare_recommenders(spark, sf001).collect()}
+    rows = personal.recommender_by_user_activity(spark, sf001).collect()
+    assert len(rows) == 16
+    for method, (users, hits) in whole.items():
+        own = [r for r in rows if r["method"] == method]
+        assert (sum(r["n_users"] for r in own), sum(r["n_hits"] for r in own)) == (users, hits)
+    known = personal.recommender_hits(spark, sf001).toPandas()["n_known"]
+    want = {"1": (known == 1).sum(), "2-4": known.between(2, 4).sum(), "5-9": known.between(5, 9).sum(), "10+": (known >= 10).sum()}
+    assert {r["known_choices"]: r["n_users"] for r in rows} == want
+
+
 def test_differences_between_recommenders_agree_with_their_hit_rates(spark, sf001):
     rates = {r["method"]: r["hit_rate"] for r in personal.compare_recommenders(spark, sf001).collect()}
     users = personal.recommender_hits(spark, sf001).toPandas()
