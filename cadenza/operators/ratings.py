@@ -79,6 +79,13 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
                  F.max_by("rating_id", key).alias("rating_id")))
 
 
+def latest_by_period(events: DataFrame, unit: str) -> DataFrame:
+    """The latest usable rating of every (user, track) pair in each calendar ``unit``, whose start is ``period``."""
+    key = event_order_key("rated_at", "rating_id")
+    return (events.filter(is_valid_rating()).groupBy(F.date_trunc(unit, "rated_at").alias("period"), "user_oid", "track_id")
+            .agg(*[F.max_by(c, key).alias(c) for c in ("rating", "rated_at", "rating_id")]))
+
+
 def track_rating_stats(latest: DataFrame) -> DataFrame:
     """Count, raters, mean, minimum and maximum of each track's current ratings.
 

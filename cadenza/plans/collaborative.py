@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -206,6 +207,36 @@ def als_parameter_search(spark: SparkSession, data_dir: str, ranks: tuple[int, .
                                              "rank int, reg double, n_predicted long, mse double, best boolean"), f"{folder}/settings")
 
 
+def ratings_model_backtest(spark: SparkSession, data_dir: str, parallel: int = 3) -> DataFrame:
+    """How well models fitted up to each quarter predict that quarter and every later one.
+
+    One row per model and tested quarter: ``trained_until``, ``quarter_start``,
+    ``n_test`` pairs whose user and track the model knows, ``mse``, and
+    ``baseline_mse`` of always predicting the training mean. The fits are
+    independent, so ``parallel`` of them share the cluster.
+    """
+    quarters = stored(RT.latest_by_period(_events(spark, data_dir), "quarter"), "ratings-by-quarter")
+    starts = sorted(r[0] for r in quarters.select("period").distinct().collect())  # four a year
+
+    def test(start: datetime.datetime) -> DataFrame:
+        pairs = stored(RT.latest_per_pair(quarters.filter(F.col("period") < F.lit(start))), "training-ratings")
+        mapping = stored(RT.encode_ids(pairs), "training-ids")
+        train = stored(CF.attach_ids(pairs, mapping), "training-pairs")
+        mean = train.agg(F.avg("rating")).first()[0]
+        factors = stored(CF.factor_table(CF.als_fit(train), mapping), "factors-until")
+        predicted = CF.predict_pairs(quarters.filter(F.col("period") >= F.lit(start)), factors)
+        return stored(predicted.groupBy("period").agg(
+            F.count(F.lit(1)).alias("n_test"), F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"),
+            F.avg(F.pow(F.col("rating") - F.lit(mean), 2)).alias("baseline_mse")).withColumn("trained_until", F.lit(start)), "quarter-errors")
+
+    cells = spark.createDataFrame([(a, b) for a in starts[1:] for b in starts if b >= a], "trained_until timestamp, period timestamp")
+    none = spark.createDataFrame([], "trained_until timestamp, period timestamp, n_test long, mse double, baseline_mse double")
+    errors = reduce(DataFrame.unionByName, run_concurrently(*(lambda s=s: test(s) for s in starts[1:]), workers=parallel), none)
+    return write_table(cells.join(errors, ["trained_until", "period"], "left").select(
+        "trained_until", F.col("period").alias("quarter_start"), F.coalesce("n_test", F.lit(0)).alias("n_test"), "mse", "baseline_mse"),
+        f"{run_folder(spark, 'ratings-backtest')}/errors")
+
+
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and track factors learned by ALS (rank 10, 10 iterations, regularisation 0.01)."""
     return rating_model(spark, data_dir).table(spark, "factors")

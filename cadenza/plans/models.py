@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import featurestore as FS
+from cadenza.operators import history as H
 from cadenza.operators import models as M
 from cadenza.operators import ratings as RT
 from cadenza.plans.clustering import scaled_store
@@ -72,3 +73,10 @@ def rating_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.pow(F.lit(mean) - F.col("mean_rating"), 2)).alias("baseline_mse")), f"{folder}/metrics")
     log.info("rating forest on held-out tracks: %s", metrics.first())
     return pred.drop("learned")
+
+
+def rating_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid rating with only what was known before it was given, stored as input for supervised models."""
+    documents = FS.valid_documents(read_table(spark, data_dir, "track_features")).select("oid", "filename", "extracted_at")
+    return write_table(H.rating_training_table(read_table(spark, data_dir, "track_ratings"), documents),
+                       f"{run_folder(spark, 'rating-training')}/table")

@@ -54,6 +54,7 @@ REFERENCE_SQL = {
     "request_outcomes_daily": "request_outcomes_daily.sql",
     "rating_arrival_delay": "rating_arrival_delay.sql",
     "users_also_listen": "users_also_listen.sql",
+    "rating_training_table": "rating_training_table.sql",
 }
 
 

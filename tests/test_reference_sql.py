@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cadenza.plans import accounts, audio, clustering, collaborative, featurestore, neighbors, personal, recommend
+from cadenza.plans import accounts, audio, clustering, collaborative, featurestore, models, neighbors, personal, recommend
 from cadenza.plans.reference_sql import REFERENCE_SQL, reference_sql
 from tests.compare import diff, duckdb_rows
 
@@ -48,6 +48,7 @@ QUERIES = {
     "request_outcomes_daily": recommend.request_outcomes_daily,
     "rating_arrival_delay": collaborative.rating_arrival_delay,
     "users_also_listen": personal.users_also_listen,
+    "rating_training_table": models.rating_training_table,
 }
 
 # Queries stated by SQL that run as streams are checked with the entry points.
