@@ -23,6 +23,8 @@ CHAIN_WORDS = 2
 # Likeness below this counts as none.
 FLOOR = 0.02
 DOCUMENTS_PER_BLOCK = 2000
+# Ranges of ids with about equal numbers of documents, which are then cut evenly.
+ID_RANGES = 500
 
 
 def with_spots(texts: DataFrame, columns: Sequence[str], common: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -70,23 +72,39 @@ def fingerprint(spots: str) -> Column:
     return F.array_join(F.transform(spots, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def _with_block(documents: DataFrame) -> DataFrame:
+    """Add ``block``, which ascends with ``doc_id`` and holds about ``DOCUMENTS_PER_BLOCK`` documents.
+
+    Quantiles of the ids are the outer borders, so that ids far from the
+    others can't widen the blocks of these. Rows without an id have block -1.
+    """
+    share = [i / ID_RANGES for i in range(ID_RANGES + 1)]
+    count, found = documents.agg(F.count("doc_id"), F.percentile_approx("doc_id", share)).first()
+    borders = sorted(set(found or [0]))
+    parts = max(1, count // (len(borders) * DOCUMENTS_PER_BLOCK))
+    low = F.array(*map(F.lit, borders))
+    ranged = documents.withColumn("_range", F.greatest(F.lit(0), F.size(F.filter(low, lambda x: x <= F.col("doc_id"))) - 1))
+    first, end = F.get(low, "_range"), F.get(low, F.col("_range") + 1)
+    # As fractions, because differences of extreme ids don't fit into a long.
+    place = F.floor((F.col("doc_id").cast("double") - first) / (end.cast("double") - first) * parts)
+    part = F.greatest(F.lit(0), F.least(F.lit(parts - 1), F.coalesce(place, F.lit(0))))
+    block = F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("_range") * F.lit(parts) + part)
+    return ranged.withColumn("block", block.cast("long")).drop("_range")
+
+
 def with_next_text(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next``, the text of the next document by ascending id.
 
-    The first document follows the last one. Ids are divided into ranges of
-    about ``DOCUMENTS_PER_BLOCK`` documents, each ordered on its own; only the
-    last document of a range looks up the first one of the next range.
+    The first document follows the last one. Documents are ordered block by
+    block; only the last one of a block looks up the first one of the next.
     """
-    stats = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high, count = stats[0] or 0, stats[1] or 0, stats[2]
-    width = max(1, (high - low + 1) // max(1, count // DOCUMENTS_PER_BLOCK))
-    block = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long")
+    placed = _with_block(documents)
     order = Window.partitionBy("block").orderBy("doc_id", F.xxhash64("text"))
     text = F.coalesce("text", F.lit(""))
-    rows = (documents.select("doc_id", text.alias("text"), block.alias("block"))
+    rows = (placed.select("doc_id", text.alias("text"), "block")
             .withColumns({"next": F.lead("text").over(order), "place": F.row_number().over(order)}))
     heads = rows.filter("place = 1").select(F.col("block").alias("next_block"), F.col("text").alias("next"))
-    blocks = documents.select(block.alias("block")).distinct()
+    blocks = placed.select("block").distinct()
     following = blocks.select("block", F.coalesce(
         F.lead("block").over(Window.orderBy("block")),
         F.min("block").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, 0))).alias("next_block"))
