@@ -60,11 +60,18 @@ class Suffixes:
 
     def sort(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Order of the suffixes ``at``, and which of them equal the one before in that order."""
-        order = np.lexsort((self.eight[at + 8], self.eight[at]))
+        order = np.argsort(self.eight[at])
         ordered = at[order]
-        tied = (self.eight[ordered[1:]] == self.eight[ordered[:-1]]) \
-            & (self.eight[ordered[1:] + 8] == self.eight[ordered[:-1] + 8])
-        begins = np.flatnonzero(np.concatenate([[True], ~tied]))
+        new = np.concatenate([[True], self.eight[ordered[1:]] != self.eight[ordered[:-1]]])
+        # Suffixes that agree on eight bytes go by the next ones: their group and these bytes fit into one number.
+        bits = np.uint64(8 * -(-len(at).bit_length() // 8))
+        tied = np.flatnonzero(~new | np.append(~new[1:], False))
+        key = (np.cumsum(new)[tied].astype(np.uint64) << (np.uint64(64) - bits)) | (self.eight[ordered[tied] + 8] >> bits)
+        again = np.argsort(key)
+        order[tied], key = order[tied[again]], key[again]
+        new[tied[1:]] |= key[1:] != key[:-1]
+        ordered = at[order]
+        begins = np.flatnonzero(new)
         sizes = np.diff(np.append(begins, len(at)))
         some = sizes > 1
         where = sq.ranges(begins[some], sizes[some])
