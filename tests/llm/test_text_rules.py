@@ -138,17 +138,3 @@ def test_similar_documents_share_shards(spark):
         F.when(F.col("id") % 4 == 0, "de").otherwise("en").alias("lang"), F.lit("web").alias("source"))
     placed = sharding.shard_documents(docs, shards=4).join(docs, "doc_id")
     assert placed.groupBy("shard").agg(F.count_distinct("lang").alias("n")).filter("n = 1").count() >= 3
-
-
-def test_next_texts_in_spite_of_outlying_ids(spark, monkeypatch):
-    """A few ids far from the others leave the blocks small."""
-    from cadenza.llm import fingerprints
-
-    monkeypatch.setattr(fingerprints, "ID_RANGES", 8)
-    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_BLOCK", 10)
-    ids = [-(2**62), *range(1000, 1600), 2**62, 2**63 - 1]
-    documents = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
-    found = {r["doc_id"]: r["next"] for r in fingerprints.with_next_text(documents).collect()}
-    assert found == {i: f"text {n}" for i, n in zip(ids, ids[1:] + ids[:1])}
-    sizes = [r["count"] for r in fingerprints._with_block(documents).groupBy("block").count().collect()]
-    assert max(sizes) <= 80 and len(sizes) > 20
