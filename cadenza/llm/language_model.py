@@ -31,6 +31,8 @@ from cadenza.sources.tables import read_table
 WEIGHT = 300.0
 BLOCK_BYTES = 3 * 1024 * 1024
 SHARD_BYTES = 4 * 1024 * 1024
+# Blocks in one file. Parquet's writer and reader hold many rows at a time, whatever their size, but never those of two files.
+BLOCKS_PER_FILE = 4
 # The pairs of a context with this share of all tokens are spread over the shards; there are at most 1000 such contexts.
 HOT_SHARE = 0.001
 # Codes of the start and the end of a text.
@@ -62,7 +64,7 @@ def encoded_blocks(documents: DataFrame, learn: str) -> DataFrame:
     schema = T.StructType([T.StructField("rows", T.ArrayType(rows.schema["row"].dataType)),
                            *T.DataType.fromDDL("block long, learn array<boolean>, ends array<int>, tokens array<int>, vocabulary array<long>").fields])
     folder = new_run_folder(documents.sparkSession, "encoded-texts")
-    rows.mapInArrow(run, schema).write.parquet(folder)
+    rows.mapInArrow(run, schema).write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
 

@@ -91,3 +91,11 @@ def test_tries_answer_in_place():
     assert not trie.pair_levels(contexts, sizes, successors ^ np.uint32(1)).any()
     assert not trie.pair_levels(contexts + np.uint64(1), sizes, successors).any()
     assert (trie.word_counts(contexts) == sizes).all() and not trie.word_counts(contexts + np.uint64(1)).any()
+
+
+def test_few_blocks_share_a_file(spark):
+    texts = [f"{i} " + "word " * 640_000 for i in range(9)]
+    table = samples.documents(spark, list(enumerate(texts))).coalesce(1).withColumn("learn", F.lit(True))
+    blocks = language_model.encoded_blocks(table, "learn")
+    per_file = [r["count"] for r in blocks.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 9 and max(per_file) <= language_model.BLOCKS_PER_FILE
