@@ -99,6 +99,19 @@ def test_hits_equal_those_of_full_lists(spark):
         lambda u: sorted(names, key=lambda x: (-sum(a * b for a, b in zip(taste[u], taste[x], strict=True)), x))))
 
 
+def test_lists_of_users_with_few_and_many_choices_are_not_sorted_in_one_stage(spark, capsys):
+    known = spark.createDataFrame([(f"u{u}", f"n{i}") for u in range(4) for i in range(2**u)], "user_oid string, filename string")
+    users, tracks = (spark.createDataFrame([(f"{kind}{i}", [1.0, float(i)]) for i in range(n)], "key string, vec array<double>")
+                     for kind, n in (("u", 4), ("n", 12)))
+    held = spark.createDataFrame([(f"u{u}", "n11") for u in range(4)], "user_oid string, filename string")
+    hits = P.hits_by_factors(users, tracks, held, known, 3)
+    assert {r[0] for r in hits.collect()} == {"u0", "u1", "u2", "u3"}
+    capsys.readouterr()
+    hits.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "MapInArrow" not in plan
+
+
 def test_cross_validation_finds_planted_tastes(spark):
     rng = random.Random(5)
     a, b = ([rng.uniform(1, 2) for _ in range(40)] for _ in range(2))
