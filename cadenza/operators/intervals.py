@@ -32,6 +32,12 @@ def weights(units: np.ndarray, replicates: int) -> np.ndarray:
     return np.searchsorted(_AT_MOST, (x ^ (x >> np.uint64(31))) / 2.0**64, side="right").astype(np.float64)
 
 
+def unit_sums(rows: DataFrame, unit: str, measures: list[str]) -> DataFrame:
+    """``_unit`` (a 64-bit code), ``_rows`` and the sum of each measure: all that counts where rows of a unit share their weights."""
+    sums = [F.sum(F.coalesce(F.col(m).cast("double"), F.lit(float("nan")))).alias(m) for m in measures]
+    return rows.groupBy(F.xxhash64(unit).alias("_unit")).agg(F.count(F.lit(1)).cast("double").alias("_rows"), *sums)
+
+
 def mean_intervals(rows: DataFrame, unit: str, measures: list[str], level: float = 0.95, replicates: int = REPLICATES) -> DataFrame:
     """The mean of each measure over all rows, and an interval that holds the true one at the given ``level``.
 
@@ -41,20 +47,20 @@ def mean_intervals(rows: DataFrame, unit: str, measures: list[str], level: float
     """
     spark = rows.sparkSession
     ship_package(spark)
-    coded = rows.select(F.xxhash64(unit).alias("unit"), *[F.col(m).cast("double").alias(m) for m in measures])
+    units = unit_sums(rows, unit, measures)
 
     def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((replicates + 1, len(measures) + 1))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                values = np.stack([np.ones(part.num_rows), *[part[m].to_numpy() for m in measures]], axis=1)
+                values = np.stack([part[c].to_numpy() for c in ("_rows", *measures)], axis=1)
                 total[0] += values.sum(axis=0)
-                total[1:] += weights(part["unit"].to_numpy().view(np.uint64), replicates).T @ values
+                total[1:] += weights(part["_unit"].to_numpy().view(np.uint64), replicates).T @ values
         yield pa.RecordBatch.from_pydict({"replicate": np.arange(replicates + 1), "n": total[:, 0], **{m: total[:, i + 1] for i, m in enumerate(measures)}})
 
     columns = ["n", *measures]
-    summed = coded.mapInArrow(sums, "replicate long, " + ", ".join(f"`{c}` double" for c in columns)).groupBy("replicate").agg(
+    summed = units.mapInArrow(sums, "replicate long, " + ", ".join(f"`{c}` double" for c in columns)).groupBy("replicate").agg(
         *[F.sum(c).alias(c) for c in columns]).orderBy("replicate").collect()
     n = int(summed[0]["n"]) if summed else 0
     out = []

@@ -32,6 +32,12 @@ def test_intervals_hold_the_true_mean_as_often_as_stated(spark):
     assert [tuple(r) for r in intervals.mean_intervals(empty, "user", ["m"]).collect()] == [("m", 0, None, None, None)]
 
 
+def test_weights_are_drawn_for_units_not_rows(spark):
+    rows = [(None if i % 5 == 4 else f"u{i % 5}", float(i)) for i in range(500)]
+    units = intervals.unit_sums(spark.createDataFrame(rows, "user string, m double"), "user", ["m"]).collect()
+    assert sorted((r["_rows"], r["m"]) for r in units) == [(100.0, float(sum(range(u, 500, 5)))) for u in range(5)]
+
+
 def test_classes_of_users_add_up_to_the_comparison(spark, sf001):
     whole = {r["method"]: (r["n_users"], r["n_hits"]) for r in personal.compare_recommenders(spark, sf001).collect()}
     rows = personal.recommender_by_user_activity(spark, sf001).collect()
