@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import samples
 
 
-def test_each_stage_takes_effect(spark, scratch):
+@pytest.fixture
+def fixed_key(spark):
+    """A key made up for the test: with random ones, two runs differ in their pseudonyms and so in their tokens."""
+    spark.conf.set("spark.cadenza.pseudonymKey", "made-up-key")
+    yield
+    spark.conf.unset("spark.cadenza.pseudonymKey")
+
+
+def test_each_stage_takes_effect(spark, scratch, fixed_key):
     rng = random.Random(12)
     prose = samples.WORDS + ["the", "of", "and", "to"] * 20
     clean = [samples.sentence(rng, 150, prose) for _ in range(12)]
