@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import list_column_to_matrix, matrix_to_list_array
 from cadenza.operators.joins import join_splitting_hot
-from cadenza.operators.neighbors import top_k_neighbors
 from cadenza.operators.products import top_products
+from cadenza.operators.similar import most_similar
 from cadenza.session import ship_package
 
 # Ratings that one ALS block should hold; MLlib's default is ten blocks whatever the size.
@@ -209,8 +209,7 @@ def interactions(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return counts.join(names, "filename", "left_semi").select("user_oid", "filename", "rating")
 
 
-def similar_by_factors(factors: DataFrame, kind: str, k: int = 5, queries: DataFrame | None = None,
-                       block_rows: int = 2048) -> DataFrame:
+def similar_by_factors(factors: DataFrame, kind: str, k: int = 5, queries: DataFrame | None = None) -> DataFrame:
     """For each key of ``kind`` (or each key in ``queries``), the ``k`` most
     cosine-similar other keys: ``query, neighbor, score, rank``."""
     f = factors.filter(F.col("kind") == kind).select(
@@ -218,4 +217,4 @@ def similar_by_factors(factors: DataFrame, kind: str, k: int = 5, queries: DataF
     if kind == "track":
         f = f.withColumn("key", F.col("key").cast("long"))
     q = f if queries is None else f.join(queries.select(F.col("key").cast(f.schema["key"].dataType)).distinct(), "key")
-    return top_k_neighbors(q, f, k, metric="cosine", exclude_same_key=True, block_rows=block_rows)
+    return most_similar(q, f, k)
