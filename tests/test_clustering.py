@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.functions.vectors import squared_distances
 from cadenza.operators import clustering as C
 from cadenza.operators import recommend as R
 from cadenza.plans import clustering as PC
@@ -229,3 +231,13 @@ def test_wide_planted_clusters_are_recovered(spark):
         groups.setdefault(r["cluster"], set()).add(int(r["filename"][:6]) % 5)
     assert sorted(run.sizes.values()) == [80] * 5
     assert all(len(g) == 1 for g in groups.values())
+
+
+def test_distances_need_little_memory_beside_the_batch():
+    points, centers = np.random.default_rng(2).random((400, 20_000)), np.zeros((2, 20_000))
+    tracemalloc.start()
+    found = squared_distances(points, centers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < points.nbytes / 4
+    assert found == pytest.approx(np.repeat((points**2).sum(axis=1)[:, None], 2, axis=1))
