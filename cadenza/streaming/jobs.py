@@ -61,7 +61,8 @@ def _versioned_writer(out_dir: str):
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """What a stream wrote, with its ``batch_id``; of a replayed batch, the last attempt."""
     rows = spark.read.parquet(out_dir)
-    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    # One row per batch. A join by batch would send each batch to one task.
+    last = F.broadcast(rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
     return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 

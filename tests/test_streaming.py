@@ -62,3 +62,15 @@ def test_a_replayed_batch_counts_once(spark, scratch):
     for batch_id, rows in ((0, 3), (1, 2), (1, 2)):
         S._versioned_writer(scratch)(spark.range(rows), batch_id)
     assert sorted(r["batch_id"] for r in S.read_batches(spark, scratch).collect()) == [0, 0, 0, 1, 1]
+
+
+def test_batches_are_not_gathered_by_their_number(spark, scratch, capsys):
+    S._versioned_writer(scratch)(spark.range(3), 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        S.read_batches(spark, scratch).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
