@@ -112,6 +112,22 @@ def test_lists_of_users_with_few_and_many_choices_are_not_sorted_in_one_stage(sp
     assert "Scan parquet" in plan and "MapInArrow" not in plan
 
 
+def test_lists_are_found_where_the_users_lie(spark, capsys, monkeypatch):
+    store, plans = P.stored, []
+
+    def watched(df, label):
+        capsys.readouterr()
+        df.explain()
+        plans.append((label, capsys.readouterr().out))
+        return store(df, label)
+    monkeypatch.setattr(P, "stored", watched)
+    users, tracks = (spark.createDataFrame([(f"{kind}{i}", [1.0, float(i)]) for i in range(5)], "key string, vec array<double>") for kind in "un")
+    known, held = (spark.createDataFrame([(f"u{i}", name) for i in range(5)], "user_oid string, filename string") for name in ("n0", "n4"))
+    assert P.hits_by_factors(users, tracks, held, known, 1).count() == 4  # all scores of u0 are equal, so it gets n1
+    lists = [plan for label, plan in plans if label == "class-lists"]
+    assert lists and not any("Exchange" in plan for plan in lists)
+
+
 def test_cross_validation_finds_planted_tastes(spark):
     rng = random.Random(5)
     a, b = ([rng.uniform(1, 2) for _ in range(40)] for _ in range(2))
