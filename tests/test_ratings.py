@@ -189,3 +189,9 @@ def test_training_error_is_below_training_variance(spark, sf001):
     err = np.mean([(r["rating"] - f[("user", r["user_oid"])] @ f[("track", str(r["track_id"]))]) ** 2
                    for r in train])
     assert err < np.var([r["rating"] for r in train])
+
+
+def test_few_item_blocks_bound_the_copies_of_user_factors():
+    """Each block of items gets a copy of every user's factors in every iteration."""
+    for ratings, cores, users, items in ((0, 4, 10, 2), (100_000, 500, 10, 2), (40_000_000, 12, 12, 2), (400_000_000, 1000, 400, 20)):
+        assert CF.als_blocks(ratings, cores) == (users, items)
