@@ -2,9 +2,10 @@
 
 Models may only learn from what was known before the outcome they predict.
 ``known_before`` adds up, for each moment, the facts of its key that are
-strictly earlier. Time is cut into blocks of about equal numbers of facts.
-Within a block a running total is taken, and the totals of earlier blocks are
-added, so that even a key with most of the rows is spread over many tasks.
+strictly earlier, by a running total. For frequent keys, time is cut into blocks
+of about equal numbers of facts. Within a block a running total is taken, and the
+totals of earlier blocks are added, so that even a key with most of the rows is
+spread over many tasks. All other keys have a single block.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from cadenza.operators.ratings import EVENT_COLUMNS, distinct_events, is_valid_r
 from cadenza.sources.tables import stored
 
 TIME_BLOCKS = 500
+# Keys are counted in this many groups by hash. Those of a group with at least this share of the rows count as frequent.
+KEY_GROUPS, FREQUENT_SHARE = 4096, 0.01
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -36,18 +39,23 @@ def known_before(moments: DataFrame, facts: DataFrame, totals: dict[str, tuple[C
 
     ``facts`` has ``key``, ``at`` and a column for each name in ``totals``,
     whose value is ``SUM`` or ``MAX``. A total without facts is null, and so
-    are those of a moment without a key. Both tables are read twice.
+    are those of a moment without a key. Both tables are read several times.
     """
     names = list(totals)
-    borders = facts.agg(F.percentile_approx(F.unix_micros("at"), [i / blocks for i in range(1, blocks)])).first()[0] or [0]
+    facts, group = facts.filter("key is not null"), F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))
+    sizes = moments.select("key").unionByName(facts.select("key")).groupBy(group.alias("group")).count().collect()  # at most KEY_GROUPS rows
+    rows = sum(r["count"] for r in sizes)
+    frequent = group.isin([r["group"] for r in sizes if r["count"] >= FREQUENT_SHARE * rows])
+    borders = facts.filter(frequent).agg(F.percentile_approx(F.unix_micros("at"), [i / blocks for i in range(1, blocks)])).first()[0] or [0]
     cut = Bucketizer(splits=[-float("inf"), *map(float, sorted(set(borders))), float("inf")], inputCol="_micros", outputCol="_block")
     moment = F.struct(*moments.columns).alias("_moment")
-    both = moments.select("key", "at", moment).unionByName(facts.filter("key is not null").select("key", "at", *names), allowMissingColumns=True)
-    both = cut.transform(both.withColumn("_micros", F.unix_micros("at").cast("double"))).drop("_micros")
+    both = moments.select("key", "at", moment).unionByName(facts.select("key", "at", *names), allowMissingColumns=True)
+    both = cut.transform(both.withColumn("_micros", F.unix_micros("at").cast("double"))).withColumn(
+        "_block", F.when(frequent, F.col("_block")).otherwise(0.0)).drop("_micros")
     # At equal times moments come first, so they don't see these facts.
     running = Window.partitionBy("key", "_block").orderBy("at", F.col("_moment").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = both.groupBy("key", "_block").agg(*[totals[n][0](n).alias(n) for n in names])
+    per_block = both.filter(frequent).groupBy("key", "_block").agg(*[totals[n][0](n).alias(n) for n in names])
     before = per_block.select("key", "_block", *[totals[n][0](n).over(earlier).alias(f"_before_{n}") for n in names])
     within = both.withColumns({n: totals[n][0](n).over(running) for n in names}).filter("_moment is not null")
     return within.join(before, ["key", "_block"], "left").select(

@@ -30,6 +30,17 @@ def test_totals_equal_a_loop(spark, blocks):
         assert (row["v"], row["top"]) == ((sum(own), max(own)) if own else (None, None))
 
 
+def test_rare_keys_need_no_blocks(spark):
+    """Only frequent keys are cut by time and joined with the totals of earlier blocks."""
+    rows = spark.range(6000).select(F.concat(F.lit("k"), F.col("id") % 1000).alias("key"), F.timestamp_seconds("id").alias("at"), (F.col("id") % 7).alias("v"))
+    found = H.known_before(rows, rows.withColumnRenamed("v", "total"), {"total": H.SUM})
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for row in found.collect():
+        at = int(row["at"].replace(tzinfo=dt.timezone.utc).timestamp())
+        earlier = [i % 7 for i in range(at % 1000, at, 1000)]
+        assert row["total"] == (sum(earlier) if earlier else None)
+
+
 def test_no_facts(spark):
     moments = spark.createDataFrame([("a", START)], "key string, at timestamp")
     assert H.known_before(moments, moments.limit(0).withColumn("v", F.lit(1)), {"v": H.SUM}).first()["v"] is None
