@@ -6,10 +6,11 @@ import datetime as dt
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.functions.vectors import squared_distances
+from cadenza.functions.vectors import PORTION_BYTES, matrix_to_list_array, portions, squared_distances
 from cadenza.operators import clustering as C
 from cadenza.operators import recommend as R
 from cadenza.plans import clustering as PC
@@ -241,3 +242,18 @@ def test_distances_need_little_memory_beside_the_batch():
     tracemalloc.stop()
     assert peak < points.nbytes / 4
     assert found == pytest.approx(np.repeat((points**2).sum(axis=1)[:, None], 2, axis=1))
+
+
+def test_wide_vectors_are_worked_on_in_small_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), matrix_to_list_array(np.random.default_rng(1).random((300, 20_000)))], names=["id", "v"])
+    parts = list(portions([batch, batch.slice(0, 0)]))
+    assert max(p.nbytes for p in parts) <= PORTION_BYTES
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
+
+
+def test_prediction_scales_and_assigns_in_one_python_step(spark):
+    """Each further step would hold batches of wide vectors in a worker of its own."""
+    points = spark.createDataFrame([(0, [1.0, 7.0]), (1, [3.0, 7.0]), (2, [6.0, 9.0])], "id int, features array<double>")
+    found = C.predict_clusters(points, C.Bounds(np.array([1.0, 7.0]), np.array([5.0, 7.0])), np.array([[0.0, 0.5], [1.0, 0.5]]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [(0, 0, 0.0), (1, 0, 0.25), (2, 1, 0.0625)]
